@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstar.plans import models
+from wxstar.plans import ingest, models, responses
 from wxstar.plans.warehouse import Warehouse
+from wxstar.schemas import LANDED_SCHEMA
 from wxstar.session import table_path, work_dir
 from wxstar.sources.raw_zone import raw_hourly
 
@@ -125,3 +126,65 @@ def stale_bronze_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw version of each fact key numbered newest first."""
     return models.version_ranking(raw_hourly(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ API replies
+def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "api_responses"))
+
+
+def _configs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "fetch_configs"))
+
+
+def records_at_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records at the default hourly path of every successful response."""
+    return responses.records_at_path(_responses(spark, tables_dir))
+
+
+def forecast_day_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.forecast_day_records(_responses(spark, tables_dir))
+
+
+def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.current_conditions(_responses(spark, tables_dir))
+
+
+def response_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.response_locations(_responses(spark, tables_dir))
+
+
+def infer_hour_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.infer_hour_schema(_responses(spark, tables_dir))
+
+
+def forecast_hours_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.forecast_hours_all_days(_responses(spark, tables_dir))
+
+
+def hour_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.hour_field_drift(_responses(spark, tables_dir))
+
+
+def build_request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.request_urls(_configs(spark, tables_dir))
+
+
+def quarantine_rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.quarantine(_responses(spark, tables_dir), _configs(spark, tables_dir))
+
+
+def landing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.landing_paths(_responses(spark, tables_dir), _configs(spark, tables_dir))
+
+
+def landing_path_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.landing_path_collisions(_responses(spark, tables_dir), _configs(spark, tables_dir))
+
+
+def ingest_raw_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the hourly records of every successful response and return the
+    stored rows (row ids as stored)."""
+    zone = work_dir(spark, "landing", table_path(tables_dir, "api_responses"))
+    landed = ingest.land(spark, _responses(spark, tables_dir), _configs(spark, tables_dir), zone, "batch")
+    return landed.select(*LANDED_SCHEMA.fieldNames())
