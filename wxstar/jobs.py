@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstar.plans import ingest, models, responses
-from wxstar.plans.warehouse import Warehouse
+from wxstar.operators import quality
+from wxstar.plans import checks, compaction, ingest, models, responses
+from wxstar.plans.warehouse import RevisionLoad, Warehouse
 from wxstar.schemas import LANDED_SCHEMA
-from wxstar.session import table_path, work_dir
+from wxstar.session import fresh_dir, table_path, work_dir
 from wxstar.sources.raw_zone import raw_hourly
+from wxstar.streaming import runners
 
 
 # ------------------------------------------------------------------ warehouse
@@ -95,6 +97,15 @@ def raw_to_bronze_full_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     return full_refresh_warehouse(spark, tables_dir).table("raw_to_bronze")
 
 
+def raw_to_bronze_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """raw_to_bronze loaded run by run with upserts: the latest run holding
+    a key decides its row."""
+    raw_path = table_path(tables_dir, "raw_hourly")
+    load = RevisionLoad(spark, work_dir(spark, "revisions", raw_path))
+    load.build(raw_hourly(spark, tables_dir))
+    return load.table()
+
+
 def fact_weather_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact joined to its three dimensions."""
     wh = incremental_warehouse(spark, tables_dir)
@@ -188,3 +199,132 @@ def ingest_raw_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     zone = work_dir(spark, "landing", table_path(tables_dir, "api_responses"))
     landed = ingest.land(spark, _responses(spark, tables_dir), _configs(spark, tables_dir), zone, "batch")
     return landed.select(*LANDED_SCHEMA.fieldNames())
+
+
+# ------------------------------------------------------------------ checks
+def _rules(spark: SparkSession, tables_dir: str) -> list:
+    return quality.load_rules(spark.read.parquet(table_path(tables_dir, "check_rules")))
+
+
+def raw_zone_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The check catalogue run on the raw zone as stored; offenders kept."""
+    audit = fresh_dir(spark, "audit-raw")
+    return checks.run_suite(spark, {"raw_hourly": raw_hourly(spark, tables_dir)}, _rules(spark, tables_dir),
+                            audit, keep={"raw_hourly": checks.RAW_AUDIT_COLUMNS})
+
+
+def check_offender_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offending raw rows of every failing check, one row per (rule, row),
+    read back from the stored audit tables."""
+    audit = fresh_dir(spark, "audit-raw")
+    rules = _rules(spark, tables_dir)
+    checks.run_suite(spark, {"raw_hourly": raw_hourly(spark, tables_dir)}, rules, audit,
+                     keep={"raw_hourly": checks.RAW_AUDIT_COLUMNS})
+    stored = checks.read_audit(spark, audit, "raw_hourly")
+    names = spark.createDataFrame([(r.rule_id, r.column_name) for r in rules],
+                                  "rule_id bigint, column_name string")
+    return stored.join(F.broadcast(names), "rule_id", "inner").select(
+        F.col("rule_id").cast("bigint"), "column_name", "sys_col_row_guid", "location", "time_epoch")
+
+
+def data_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The check catalogue run on every warehouse table and view."""
+    wh = incremental_warehouse(spark, tables_dir)
+    targets = dict(wh.tables())
+    targets.update(wh.views())
+    return checks.run_suite(spark, targets, _rules(spark, tables_dir), fresh_dir(spark, "audit-warehouse"))
+
+
+def repeated_row_guids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.repeated_row_guids(raw_hourly(spark, tables_dir))
+
+
+def unaccepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unaccepted_values(raw_hourly(spark, tables_dir), _rules(spark, tables_dir))
+
+
+def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = incremental_warehouse(spark, tables_dir).tables()
+    return checks.orphan_fact_keys(t["fact_weather"], t)
+
+
+def check_rule_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which catalogue rule applies to which column of the raw zone and of
+    every warehouse table and view (by exact top-level column name)."""
+    wh = Warehouse(spark, work_dir(spark, "warehouse", table_path(tables_dir, "raw_hourly")))
+    columns = {"raw_hourly": raw_hourly(spark, tables_dir).columns}
+    columns.update({n: df.columns for n, df in wh.tables().items()})
+    columns.update({n: df.columns for n, df in wh.views().items()})
+    rows = checks.rule_bindings(_rules(spark, tables_dir), columns)
+    return spark.createDataFrame(rows, "table_name string, column_name string, rule_id bigint, rule_kind string")
+
+
+def late_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.late_landed_files(raw_hourly(spark, tables_dir))
+
+
+def location_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.location_spelling_variants(raw_hourly(spark, tables_dir))
+
+
+def condition_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.condition_code_conflicts(raw_hourly(spark, tables_dir))
+
+
+def approx_fact_keys_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.approx_fact_keys_per_location(raw_hourly(spark, tables_dir))
+
+
+def approx_hourly_temp_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = incremental_warehouse(spark, tables_dir).tables()
+    return checks.approx_hourly_temp_median(t["fact_weather"], t["dim_location"])
+
+
+# ------------------------------------------------------------------ raw zone upkeep and streams
+def compact_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw zone rewritten as landed_date partitions of bounded files;
+    returns the rows of the new version (identical to the input)."""
+    raw_path = table_path(tables_dir, "raw_hourly")
+    version = compaction.compact(spark, raw_hourly(spark, tables_dir), work_dir(spark, "compacted", raw_path))
+    return compaction.read_compacted(spark, version)
+
+
+def _landed_zone(spark: SparkSession, tables_dir: str) -> str:
+    """The raw zone as a landed_date-partitioned folder, compacted once."""
+    raw_path = table_path(tables_dir, "raw_hourly")
+    target = work_dir(spark, "zone", raw_path)
+    version = compaction.current_version(spark, target)
+    if version is None:
+        version = compaction.compact(spark, raw_hourly(spark, tables_dir), target)
+    return version
+
+
+def stream_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The warehouse kept current from the raw zone read as a file stream."""
+    zone = _landed_zone(spark, tables_dir)
+    root = work_dir(spark, "warehouse-stream", zone)
+    wh = Warehouse(spark, root)
+    runners.build_from_stream(spark, wh, zone, f"{root}/_stream")
+    return wh
+
+
+def raw_to_bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_warehouse(spark, tables_dir).table("raw_to_bronze")
+
+
+def fact_weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_warehouse(spark, tables_dir).table("fact_weather")
+
+
+def warehouse_stream_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_warehouse(spark, tables_dir).row_counts()
+
+
+def ingest_raw_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rows landed from the API replies read as a file stream."""
+    path = table_path(tables_dir, "api_responses")
+    zone = work_dir(spark, "landing-stream", path)
+    schema = spark.read.parquet(path).schema
+    runners.land_from_stream(spark, tables_dir, schema, _configs(spark, tables_dir), zone, f"{zone}/_stream",
+                             file_glob="api_responses.parquet")
+    return ingest.read_landed(spark, zone).select(*LANDED_SCHEMA.fieldNames())

@@ -9,7 +9,6 @@ the only shuffles are the joins to the (small) fetch configs.
 
 from __future__ import annotations
 
-import json as _json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,10 +35,12 @@ def records_at_path(responses: DataFrame, path: Sequence[str | int] = DEFAULT_RE
     (``record_index`` in array order), any other end one row with index 0.
     ``record`` is the element as compact JSON text.
     """
-    docs = parsed_successes(responses)
-    walked = docs.select("response_id", J.walk(F.col("doc"), F.lit(_json.dumps(list(path)))).alias("w"))
-    found = walked.where(F.col("w.reason").isNull())
-    exploded = found.select("response_id", F.posexplode(J.records(F.col("w.value"))).alias("pos", "rec"))
+    docs = parsed_successes(responses).select("response_id", "doc")
+    value, reason = J.walk(F.col("doc"), list(path))
+    walked = docs.select("response_id", value.alias("walk_value"), reason.alias("walk_reason"))
+    found = walked.where(F.col("walk_reason").isNull())
+    exploded = found.select("response_id", F.posexplode_outer(J.records(F.col("walk_value"))).alias("pos", "rec")
+                            ).where(F.col("pos").isNotNull())
     return exploded.select(
         "response_id",
         F.col("pos").cast("bigint").alias("record_index"),
@@ -74,8 +75,9 @@ ASTRO_FIELDS = T.StructType([
 def _forecast_days(responses: DataFrame) -> DataFrame:
     docs = parsed_successes(responses)
     days = J.elements(F.variant_get(F.col("doc"), "$.forecast.forecastday", "variant"))
+    # posexplode_outer then drop nulls, so no inferred filter repeats the parse
     return docs.select("response_id", "location", "batch_guid", "requested_at",
-                       F.posexplode(days).alias("day_index", "d"))
+                       F.posexplode_outer(days).alias("day_index", "d")).where(F.col("day_index").isNotNull())
 
 
 def forecast_day_records(responses: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def _hour_elements(responses: DataFrame) -> DataFrame:
     days = _forecast_days(responses)
     hours = J.elements(J.field(F.col("d"), "hour"))
     return days.select("response_id", "location", "batch_guid", "requested_at", "day_index",
-                       F.explode(hours).alias("h"))
+                       F.explode_outer(hours).alias("h")).where(F.col("h").isNotNull())
 
 
 def forecast_hours_all_days(responses: DataFrame) -> DataFrame:
@@ -177,7 +179,8 @@ def forecast_hours_all_days(responses: DataFrame) -> DataFrame:
     days = _forecast_days(responses)
     hours = J.elements(J.field(F.col("d"), "hour"))
     elems = days.select("response_id", "location", "batch_guid", "requested_at",
-                        F.col("day_index").cast("bigint").alias("day_index"), F.explode(hours).alias("h"))
+                        F.col("day_index").cast("bigint").alias("day_index"),
+                        F.explode_outer(hours).alias("h")).where(F.col("h").isNotNull())
     rows = elems.select(
         "response_id", "day_index", *J.typed_fields(F.col("h"), HOUR_SCHEMA), "location",
         F.col("batch_guid").alias("sys_col_batch_guid"),

@@ -58,6 +58,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("commit_order", T.LongType()),
     T.StructField("fact_mark", T.TimestampNTZType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("stream_epoch", T.LongType()),
 ])
 
 
@@ -183,16 +184,26 @@ class Warehouse:
             self.apply_runs(raw, pending[i:i + step])
         return pending
 
-    def apply_batch(self, batch: DataFrame) -> list[dt.date]:
-        """Apply all pending runs present in ``batch`` (a micro-batch of raw
-        rows) as one commit; runs already applied are skipped, so a replayed
-        micro-batch changes nothing."""
-        pending = self.pending_runs(batch)
-        if pending:
-            self.apply_runs(batch, pending)
-        return pending
+    def apply_batch(self, batch: DataFrame, epoch: int) -> list[dt.date]:
+        """Apply the runs of one stream micro-batch ``epoch`` as one commit.
 
-    def apply_runs(self, raw: DataFrame, runs: Iterable[dt.date]) -> None:
+        A replayed micro-batch (its epoch is in the run log) changes nothing.
+        A new micro-batch must bring whole landed_date partitions: rows for an
+        already applied landed_date stop the stream rather than being lost,
+        since the insert-only semantics allow one run per landed_date.
+        """
+        if epoch in {r["stream_epoch"] for r in self._log_rows()}:
+            return []
+        found = sorted(r[0] for r in batch.select("landed_date").distinct().collect() if r[0] is not None)
+        applied = set(self.applied_runs())
+        again = [d for d in found if d in applied]
+        if again:
+            raise ValueError(f"landed_date partitions already applied arrived again: {again[:5]}")
+        if found:
+            self.apply_runs(batch, found, epoch=epoch)
+        return found
+
+    def apply_runs(self, raw: DataFrame, runs: Iterable[dt.date], epoch: int | None = None) -> None:
         """One commit: apply ``runs`` (landed_date values) in ascending order."""
         log = self._log_rows()
         done = {r[RUN] for r in log}
@@ -254,7 +265,7 @@ class Warehouse:
 
         # commit: the runs become visible
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, key, len(log) + i, after[r], now) for i, r in enumerate(runs)]
+        rows = [(r, key, len(log) + i, after[r], now, epoch) for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path(RUN_LOG))
 
@@ -291,7 +302,7 @@ class Warehouse:
         self._replace(STATE, mean_state(fact, ["hour", "location_id"], AVERAGED_MEASURES), key)
         top = fact.agg(F.max("sys_col_ingestion_datetime")).first()[0]
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, key, i, top, now) for i, r in enumerate(runs)]
+        rows = [(r, key, i, top, now, None) for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             self.path(RUN_LOG))
 
@@ -303,3 +314,74 @@ class Warehouse:
 
     def _replaced(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name)).drop(COMMIT)
+
+
+class RevisionLoad:
+    """raw_to_bronze loaded with keyed upserts: the newest run's version of
+    each fact key replaces the stored one.
+
+    Stored under ``root`` partitioned by ``fact_day`` (UTC date of the
+    forecast hour, which a key determines), so a commit rewrites only the
+    days its rows touch: stored rows of those days whose key is not in the
+    commit, plus the commit's winners. The new content is checkpointed (cut
+    from the files it was read from) before it replaces the touched days
+    with dynamic partition overwrite. The run log is written last; applying
+    a logged run again is skipped, and re-applying an unlogged one rewrites
+    the same rows, since an upsert applied twice equals one.
+    """
+
+    DAY = "fact_day"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        base = _schemas(spark)["raw_to_bronze"]
+        self.schema = T.StructType([f for f in base.fields if f.name not in (COMMIT,)]
+                                   + [T.StructField(self.DAY, T.DateType())])
+
+    def _log(self) -> list:
+        p = f"{self.root}/{RUN_LOG}"
+        if not path_exists(self.spark, p):
+            return []
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(p).collect()
+
+    def stored(self) -> DataFrame:
+        p = f"{self.root}/table"
+        if not path_exists(self.spark, p):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(p)
+
+    def table(self) -> DataFrame:
+        return self.stored().drop(self.DAY, RUN)
+
+    def build(self, raw: DataFrame, runs_per_commit: int | None = None) -> None:
+        done = {r[RUN] for r in self._log()}
+        found = [r[0] for r in raw.select("landed_date").distinct().collect() if r[0] is not None]
+        pending = sorted(d for d in found if d not in done)
+        step = runs_per_commit or max(len(pending), 1)
+        for i in range(0, len(pending), step):
+            self.apply_runs(raw, pending[i:i + step])
+
+    def apply_runs(self, raw: DataFrame, runs: Sequence[dt.date]) -> None:
+        log = self._log()
+        done = {r[RUN] for r in log}
+        runs = sorted(r for r in set(runs) if r not in done)
+        if not runs:
+            return
+        staged = models.stage_raw(raw.where(F.col("landed_date").isin(runs)))
+        day = F.to_date(F.timestamp_seconds(F.col("time_epoch")))
+        winners = models.bronze_columns(models.last_loaded_versions(staged)).withColumn(self.DAY, day)
+        # one value per forecast day touched: bounded by the calendar
+        touched = [r[0] for r in winners.select(self.DAY).distinct().collect()]
+        old = self.stored()
+        known = [d for d in touched if d is not None]
+        old_days = old.where(F.col(self.DAY).isin(known) | (F.col(self.DAY).isNull() if None in touched
+                                                               else F.lit(False)))
+        kept = old_days.join(winners.select("fact_id"), "fact_id", "left_anti")
+        content = kept.unionByName(winners.select(*self.schema.fieldNames())).checkpoint()
+        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.DAY).parquet(f"{self.root}/table"))
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(r, runs[0], len(log) + i, None, now, None) for i, r in enumerate(runs)]
+        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{RUN_LOG}")

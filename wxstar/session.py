@@ -57,3 +57,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of one input table in a folder of Parquet tables."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def ship_by_value(module) -> None:
+    """Pickle ``module``'s functions and classes by value when Spark sends
+    them to Python workers, so executors need no installed copy of it."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
