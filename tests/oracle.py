@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return Approx(v)
     if hasattr(v, "tolist"):
         v = v.tolist()
         if not isinstance(v, (list, tuple)):
@@ -49,8 +49,21 @@ def _norm(v):
     return v
 
 
+class Approx(float):
+    """A float that sorts by a coarse rounding and equals within 1e-9."""
+
+    def __eq__(self, other):
+        return isinstance(other, (int, float)) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return hash(round(self, 3))
+
+    def __repr__(self):
+        return f"{self:.3f}"
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
+    out = [tuple(_norm(v) for v in row) for row in pdf.astype(object).itertuples(index=False, name=None)]
     return sorted(out, key=repr)
 
 
