@@ -23,6 +23,10 @@ CASES = [
     ("warehouse_build", jobs.warehouse_build, sql.WAREHOUSE_ROW_COUNTS_SQL),
     ("warehouse_full_refresh", jobs.warehouse_full_refresh, sql.WAREHOUSE_FULL_REFRESH_SQL),
     ("raw_to_bronze_full_refresh", jobs.raw_to_bronze_full_refresh, sql.RAW_TO_BRONZE_FULL_REFRESH_SQL),
+    ("raw_to_bronze_revisions", jobs.raw_to_bronze_revisions, sql.RAW_TO_BRONZE_REVISIONS_SQL),
+    ("raw_to_bronze_stream", jobs.raw_to_bronze_stream, sql.RAW_TO_BRONZE_SQL),
+    ("fact_weather_stream", jobs.fact_weather_stream, sql.FACT_WEATHER_SQL),
+    ("warehouse_stream_build", jobs.warehouse_stream_build, sql.WAREHOUSE_ROW_COUNTS_SQL),
     ("fact_weather_wide", jobs.fact_weather_wide, sql.FACT_WEATHER_WIDE_SQL),
     ("hwm_skipped_rows", jobs.hwm_skipped_rows, sql.HWM_SKIPPED_ROWS_SQL),
     ("stale_bronze_versions", jobs.stale_bronze_versions, sql.STALE_BRONZE_VERSIONS_SQL),

@@ -40,7 +40,7 @@ offending AS (
   WHERE (b.rule_kind = 'not_null' AND b.is_null)
      OR (b.rule_kind = 'accepted_values' AND NOT b.is_null AND (
            (b.quote AND NOT list_contains(b.accepted_values, b.txt))
-        OR (NOT b.quote AND NOT list_contains(list_transform(b.accepted_values, x -> CAST(x AS DOUBLE)), b.num))))
+        OR (NOT b.quote AND NOT list_contains(list_transform(b.accepted_values, lambda x: CAST(x AS DOUBLE)), b.num))))
      OR (b.rule_kind = 'accepted_range' AND NOT b.is_null AND (
            isnan(b.num)
         OR (b.min_value IS NOT NULL AND (CASE WHEN b.inclusive THEN b.num < b.min_value ELSE b.num <= b.min_value END))
