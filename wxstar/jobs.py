@@ -18,7 +18,7 @@ from wxstar.plans import checks, compaction, ingest, models, responses
 from wxstar.plans.warehouse import RevisionLoad, Warehouse
 from wxstar.schemas import LANDED_SCHEMA
 from wxstar.session import fresh_dir, table_path, work_dir
-from wxstar.sources.raw_zone import raw_hourly
+from wxstar.sources.raw_zone import raw_hourly, spread
 from wxstar.streaming import runners
 
 
@@ -141,7 +141,8 @@ def version_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ API replies
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "api_responses"))
+    """API replies, spread over the cores: parsing bodies is the heavy part."""
+    return spread(spark.read.parquet(table_path(tables_dir, "api_responses")))
 
 
 def _configs(spark: SparkSession, tables_dir: str) -> DataFrame:

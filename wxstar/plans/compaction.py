@@ -14,15 +14,10 @@ from wxstar.session import path_exists
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
-def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (file metadata only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+def input_bytes(df: DataFrame) -> int:
+    """Size of what ``df`` reads, from the plan's statistics: the file index
+    already knows its files' sizes, so no extra file-system calls."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
 
 
 def compact(spark: SparkSession, raw: DataFrame, target: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> str:
@@ -38,7 +33,7 @@ def compact(spark: SparkSession, raw: DataFrame, target: str, target_bytes: int
     left in place for their readers.
     """
     rows = raw.count()
-    size = max(input_bytes(spark, raw), 1)
+    size = max(input_bytes(raw), 1)
     per_row = max(size / max(rows, 1), 1.0)
     per_file = max(int(target_bytes / per_row), 1)
     parts = max(int(math.ceil(rows / per_file)), 1)

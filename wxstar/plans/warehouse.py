@@ -62,9 +62,18 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def _schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """Stored schemas (with ``run_date`` and ``commit_key``), derived from
-    the model functions so they cannot drift from them."""
+    """Stored schemas (with ``run_date`` and ``commit_key``), derived once
+    per process from the model functions so they cannot drift from them."""
+    if not _SCHEMAS:
+        _SCHEMAS.update(_derive_schemas(spark))
+    return _SCHEMAS
+
+
+def _derive_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     raw = spark.createDataFrame([], RAW_ZONE_SCHEMA)
     staged = models.stage_raw(raw)
     r2b = models.bronze_columns(staged)
@@ -91,6 +100,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = _schemas(spark)
+        self._log_cache: list | None = None
 
     # ----------------------------------------------------------------- reading
     def path(self, name: str) -> str:
@@ -103,8 +113,11 @@ class Warehouse:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(p)
 
     def _log_rows(self) -> list:
-        """The run log on the driver: one small row per applied landed day."""
-        return self.run_log().orderBy("commit_order").collect()
+        """The run log on the driver: one small row per applied landed day.
+        Read once per instance and refreshed after each commit."""
+        if self._log_cache is None:
+            self._log_cache = self.run_log().orderBy("commit_order").collect()
+        return self._log_cache
 
     def applied_runs(self) -> list[dt.date]:
         """Applied runs in the order they were applied."""
@@ -268,6 +281,7 @@ class Warehouse:
         rows = [(r, key, len(log) + i, after[r], now, epoch) for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path(RUN_LOG))
+        self._log_cache = None
 
     def _write(self, name: str, df: DataFrame, key: dt.date) -> None:
         """Write ``df`` as commit ``key``'s partition of ``name``, replacing
@@ -305,6 +319,7 @@ class Warehouse:
         rows = [(r, key, i, top, now, None) for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             self.path(RUN_LOG))
+        self._log_cache = None
 
     def _replace(self, name: str, df: DataFrame, key: dt.date) -> None:
         schema = self.schemas[name]

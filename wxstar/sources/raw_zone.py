@@ -31,3 +31,16 @@ def raw_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
 def with_source_path(df: DataFrame, name: str = "source_path") -> DataFrame:
     """Add the ``file:`` URI of the file each row was read from."""
     return df.select("*", F.col("_metadata.file_path").alias(name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has
+    cores (one large row group, a few files) before CPU-heavy per-row work.
+
+    Large inputs already come in many splits and are returned as they are,
+    so this never adds a shuffle where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
