@@ -31,6 +31,7 @@ CASES = [
     ("hwm_skipped_rows", jobs.hwm_skipped_rows, sql.HWM_SKIPPED_ROWS_SQL),
     ("stale_bronze_versions", jobs.stale_bronze_versions, sql.STALE_BRONZE_VERSIONS_SQL),
     ("version_ranking", jobs.version_ranking, sql.VERSION_RANKING_SQL),
+    ("revision_spread", jobs.revision_spread, sql.REVISION_SPREAD_SQL),
 ]
 
 

@@ -134,6 +134,12 @@ def stale_bronze_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fact_id", "stored_guid", "newest_guid", "stored_ingestion", "newest_ingestion")
 
 
+def revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per forecast hour with several raw versions, the spread of its
+    forecast temperature across the versions."""
+    return models.revision_spread(raw_hourly(spark, tables_dir))
+
+
 def version_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw version of each fact key numbered newest first."""
     return models.version_ranking(raw_hourly(spark, tables_dir))

@@ -158,11 +158,12 @@ def approx_fact_keys_per_location(raw: DataFrame, rsd: float = 0.01) -> DataFram
 def approx_hourly_temp_median(fact: DataFrame, dim_location: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median temperature per (location, hour) with bounded rank
     error (1/accuracy of n), from a mergeable quantile sketch per group."""
-    joined = fact.select("hour", "location_id", "temp_c").join(
-        dim_location.select(F.col("id").alias("location_id"), "location"), "location_id", "inner")
-    return joined.groupBy("location", "hour").agg(
+    sketched = fact.groupBy("location_id", "hour").agg(
         F.count("temp_c").cast("bigint").alias("n"),
         F.percentile_approx("temp_c", 0.5, accuracy).alias("temp_median"))
+    named = sketched.join(dim_location.select(F.col("id").alias("location_id"), "location"), "location_id",
+                          "inner")
+    return named.select("location", "hour", "n", "temp_median")
 
 
 def orphan_fact_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:

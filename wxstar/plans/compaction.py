@@ -17,7 +17,7 @@ DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 def input_bytes(df: DataFrame) -> int:
     """Size of what ``df`` reads, from the plan's statistics: the file index
     already knows its files' sizes, so no extra file-system calls."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def compact(spark: SparkSession, raw: DataFrame, target: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> str:

@@ -128,10 +128,10 @@ def bronze_columns(df: DataFrame) -> DataFrame:
 def hourly_averages(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Daily cycle: mean of the 15 measures by local hour and location.
 
-    Facts join their location dimension (inner, so orphans drop out). The
-    dimension holds one row per distinct place, so the join normally plans
-    as a broadcast; AQE falls back to a sort-merge join if it is not small.
-    Days are pooled; ``wind_degree`` is averaged as a plain number.
+    Means are taken per location id, then joined to the location dimension
+    (inner, so facts without a dimension row drop out); the join meets one
+    row per group and Spark broadcasts the dimension only under its size
+    threshold. Days are pooled; ``wind_degree`` is averaged as a plain number.
     """
     return _calendar_averages(fact, dim_location, "hour")
 
@@ -145,11 +145,11 @@ def monthly_averages(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 
 def _calendar_averages(fact: DataFrame, dim_location: DataFrame, part: str) -> DataFrame:
-    joined = fact.select(part, "location_id", *AVERAGED_MEASURES).join(
-        dim_location.select(F.col("id").alias("location_id"), "location"), "location_id", "inner"
-    )
-    means = grouped_means(joined, [part, "location"], AVERAGED_MEASURES)
-    return means.select(part, "location", *AVERAGED_MEASURES).orderBy(
+    # Aggregate on the key first: a location id stands for exactly one
+    # cleaned text, so the join then meets one row per group, not per fact.
+    means = grouped_means(fact, [part, "location_id"], AVERAGED_MEASURES)
+    named = means.join(dim_location.select(F.col("id").alias("location_id"), "location"), "location_id", "inner")
+    return named.select(part, "location", *AVERAGED_MEASURES).orderBy(
         F.asc_nulls_last("location"), F.asc_nulls_last(part)
     )
 
@@ -165,3 +165,24 @@ def wide_facts(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return out.select("fact_id", "timestamp", "hour", "month", "location", "wind_dir", "cond_text",
                       "cond_icon", "cond_code", "temp_c", "precip_mm", "chance_of_rain", "wind_kph",
                       "sys_col_ingestion_datetime")
+
+
+def revision_spread(raw: DataFrame) -> DataFrame:
+    """How much forecasts of one hour were revised: per fact key holding more
+    than one distinct row id, the number of versions and the lowest, highest
+    and spread of forecast temperature across them.
+
+    One hash aggregation on the fact key; repeated copies of a row count
+    once (distinct row ids), NULL temperatures are skipped.
+    """
+    keyed = raw.select(fact_key().alias("fact_id"), "location", "time_epoch", "sys_col_row_guid", "temp_c")
+    g = keyed.groupBy("fact_id").agg(
+        F.first("location").alias("location"),
+        F.first("time_epoch").alias("time_epoch"),
+        F.count_distinct("sys_col_row_guid").cast("bigint").alias("versions"),
+        F.min("temp_c").alias("min_temp_c"),
+        F.max("temp_c").alias("max_temp_c"),
+    )
+    return g.where(F.col("versions") > 1).select(
+        "fact_id", "location", "time_epoch", "versions", "min_temp_c", "max_temp_c",
+        (F.col("max_temp_c") - F.col("min_temp_c")).alias("temp_spread"))

@@ -388,13 +388,20 @@ class RevisionLoad:
         winners = models.bronze_columns(models.last_loaded_versions(staged)).withColumn(self.DAY, day)
         # one value per forecast day touched: bounded by the calendar
         touched = [r[0] for r in winners.select(self.DAY).distinct().collect()]
-        old = self.stored()
-        known = [d for d in touched if d is not None]
-        old_days = old.where(F.col(self.DAY).isin(known) | (F.col(self.DAY).isNull() if None in touched
-                                                               else F.lit(False)))
-        kept = old_days.join(winners.select("fact_id"), "fact_id", "left_anti")
-        content = kept.unionByName(winners.select(*self.schema.fieldNames())).checkpoint()
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        exists = path_exists(self.spark, f"{self.root}/table")
+        content = winners.select(*self.schema.fieldNames())
+        if exists:
+            known = [d for d in touched if d is not None]
+            in_touched = F.col(self.DAY).isin(known)
+            if None in touched:
+                in_touched = in_touched | F.col(self.DAY).isNull()
+            kept = self.stored().where(in_touched).join(winners.select("fact_id"), "fact_id", "left_anti")
+            # the new content reads the files it replaces: cut it from them first
+            content = kept.unionByName(content).checkpoint()
+        # range on (day, key): about one file per day, and a hot day spreads over tasks
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = content.repartitionByRange(parts, self.DAY, "fact_id")
+        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.DAY).parquet(f"{self.root}/table"))
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(r, runs[0], len(log) + i, None, now, None) for i, r in enumerate(runs)]

@@ -179,3 +179,9 @@ VERSION_RANKING_SQL = f"""SELECT fact_id,
   sys_col_row_guid, sys_col_ingestion_datetime
 FROM (SELECT {_K.format("CAST(time_epoch AS VARCHAR) || '_' || location")} AS fact_id,
              sys_col_row_guid, sys_col_ingestion_datetime FROM raw_hourly)"""
+
+REVISION_SPREAD_SQL = f"""SELECT fact_id, min(location) AS location, min(time_epoch) AS time_epoch,
+  CAST(count(DISTINCT sys_col_row_guid) AS BIGINT) AS versions, min(temp_c) AS min_temp_c,
+  max(temp_c) AS max_temp_c, max(temp_c) - min(temp_c) AS temp_spread
+FROM (SELECT {_K.format("CAST(time_epoch AS VARCHAR) || '_' || location")} AS fact_id, * FROM raw_hourly)
+GROUP BY fact_id HAVING count(DISTINCT sys_col_row_guid) > 1"""

@@ -29,13 +29,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+# Bumped whenever the stored layout or the meaning of stored rows changes,
+# so state written by an older build is never read as current.
+STORAGE_VERSION = "3"
+
+
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Length and modification time of ``path`` (file metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "absent"
+    status = fs.getFileStatus(hpath)
+    return f"{status.getLen()}:{status.getModificationTime()}"
+
+
 def work_dir(spark: SparkSession, purpose: str, *inputs: str) -> str:
     """A folder under the checkpoint folder for ``purpose`` on ``inputs``.
 
-    The same inputs always map to the same folder, so an incremental
-    warehouse built once is found again and only pending runs are applied.
+    The same inputs, unchanged, map to the same folder, so an incremental
+    warehouse built once is found again and only pending runs are applied;
+    a rewritten input file or a new storage version gets a new folder.
     """
-    tag = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
+    parts = [STORAGE_VERSION] + [f"{p}|{_fingerprint(spark, p)}" for p in inputs]
+    tag = hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/wxstar/{purpose}/{tag}"
 
 

@@ -44,3 +44,12 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None, **options) -> None:
+    """Write ``df`` as Parquet at ``path`` (folders are created as needed),
+    forwarding writer ``options``."""
+    writer = df.write.mode(mode).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
