@@ -1,4 +1,4 @@
-"""Check and audit jobs against their reference SQL, plus check semantics
+"""Check and audit jobs against their expected-result SQL, plus check semantics
 on small rows built here."""
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, scale, name, job, query):
+def test_job_matches_expected_sql(spark, scale, name, job, query):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), tables, query)
 

@@ -35,7 +35,7 @@ def raw_row(location, epoch, stamp, landed, guid, temp=10.0, wind_dir="N", cond=
     return tuple(base[f.name] for f in RAW_ZONE_SCHEMA.fields)
 
 
-D1, D2, D3 = dt.date(2025, 5, 1), dt.date(2025, 5, 2), dt.date(2025, 5, 3)
+DAY1, DAY2, DAY3 = dt.date(2025, 5, 1), dt.date(2025, 5, 2), dt.date(2025, 5, 3)
 T1 = dt.datetime(2025, 5, 1, 6, tzinfo=UTC)
 T2 = dt.datetime(2025, 5, 1, 9, tzinfo=UTC)
 T3 = dt.datetime(2025, 5, 2, 6, tzinfo=UTC)
@@ -47,22 +47,22 @@ H = 1746057600  # 2025-05-01 00:00 UTC
 def raw_rows():
     return [
         # revision within run 1: the later stamp wins
-        raw_row("Oslo", H, T1, D1, "a-1", temp=1.0),
-        raw_row("Oslo", H, T2, D1, "a-2", temp=2.0),
+        raw_row("Oslo", H, T1, DAY1, "a-1", temp=1.0),
+        raw_row("Oslo", H, T2, DAY1, "a-2", temp=2.0),
         # same hour, other spelling: another fact, same dimension row
-        raw_row("oslo ", H, T2, D1, "a-3", temp=3.0, wind_dir=" n "),
+        raw_row("oslo ", H, T2, DAY1, "a-3", temp=3.0, wind_dir=" n "),
         # tie on the stamp: the greater row id wins
-        raw_row("Oslo", H + 3600, T2, D1, "b-1", temp=4.0),
-        raw_row("Oslo", H + 3600, T2, D1, "b-2", temp=5.0),
+        raw_row("Oslo", H + 3600, T2, DAY1, "b-1", temp=4.0),
+        raw_row("Oslo", H + 3600, T2, DAY1, "b-2", temp=5.0),
         # a copy landed twice
-        raw_row("Bergen", H, T2, D1, "c-1", temp=6.0, wind_dir=None, cond=None),
-        raw_row("Bergen", H, T2, D1, "c-1", temp=6.0, wind_dir=None, cond=None),
+        raw_row("Bergen", H, T2, DAY1, "c-1", temp=6.0, wind_dir=None, cond=None),
+        raw_row("Bergen", H, T2, DAY1, "c-1", temp=6.0, wind_dir=None, cond=None),
         # revision in run 2: ignored by insert-only loads, kept by upserts
-        raw_row("Oslo", H, T3, D2, "d-1", temp=7.0, cond=("Clear ", "night.png", 1000)),
-        raw_row("Oslo", H + 7200, T3, D2, "d-2", temp=8.0, cond=(" Light  Rain", "day.png", 1063)),
+        raw_row("Oslo", H, T3, DAY2, "d-1", temp=7.0, cond=("Clear ", "night.png", 1000)),
+        raw_row("Oslo", H + 7200, T3, DAY2, "d-2", temp=8.0, cond=(" Light  Rain", "day.png", 1063)),
         # late file: an older stamp arriving in run 3 reaches bronze, not the fact
-        raw_row("Bergen", H + 7200, T1, D3, "e-1", temp=9.0, wind_dir="\tNE"),
-        raw_row("Bergen", H + 10800, T4, D3, "e-2", temp=10.0),
+        raw_row("Bergen", H + 7200, T1, DAY3, "e-1", temp=9.0, wind_dir="\tNE"),
+        raw_row("Bergen", H + 10800, T4, DAY3, "e-2", temp=10.0),
     ]
 
 
@@ -100,7 +100,7 @@ def test_one_commit_equals_a_commit_per_run(spark, raw):
     at_once = Warehouse(spark, fresh_root(spark))
     at_once.build(raw)
     assert snapshot(per_run) == snapshot(at_once)
-    assert per_run.applied_runs() == [D1, D2, D3]
+    assert per_run.applied_runs() == [DAY1, DAY2, DAY3]
 
 
 def test_rerun_changes_nothing(spark, raw):
@@ -108,7 +108,7 @@ def test_rerun_changes_nothing(spark, raw):
     wh.build(raw)
     before = snapshot(wh)
     assert wh.build(raw) == []
-    wh.apply_runs(raw, [D1, D2, D3])
+    wh.apply_runs(raw, [DAY1, DAY2, DAY3])
     assert snapshot(wh) == before
 
 
@@ -132,7 +132,7 @@ def test_restart_after_a_stop_between_tables(spark, raw):
     with pytest.raises(RuntimeError):
         wh.build(raw)
     wh._write = original
-    assert wh.applied_runs() == [D1]
+    assert wh.applied_runs() == [DAY1]
     wh.build(raw)
     assert snapshot(wh) == snapshot(done)
 
@@ -145,7 +145,7 @@ def test_restart_after_a_stop_between_tables(spark, raw):
     ("dim_condition", sql.DIM_CONDITION_SQL),
     ("fact_weather", sql.FACT_WEATHER_SQL),
 ])
-def test_tables_match_reference_sql(spark, raw, raw_rows, name, query):
+def test_tables_match_expected_sql(spark, raw, raw_rows, name, query):
     wh = Warehouse(spark, fresh_root(spark))
     wh.build(raw, runs_per_commit=1)
     got = rows_of(wh.table(name).toPandas())
@@ -208,3 +208,29 @@ def test_session_zone_does_not_matter(spark, raw):
     wh = Warehouse(spark, fresh_root(spark))
     wh.build(raw)
     assert snapshot(wh) == ny
+
+
+def test_replayed_micro_batch_changes_nothing(spark, raw):
+    wh = Warehouse(spark, fresh_root(spark))
+    first = raw.where("landed_date < DATE'2025-05-03'")
+    assert wh.apply_batch(first, 0) == [DAY1, DAY2]
+    before = snapshot(wh)
+    assert wh.apply_batch(first, 0) == []
+    assert snapshot(wh) == before
+    with pytest.raises(ValueError):
+        wh.apply_batch(raw, 1)
+    assert wh.apply_batch(raw.where("landed_date = DATE'2025-05-03'"), 1) == [DAY3]
+
+
+def test_orphan_fact_keys(spark):
+    from wxstar.plans.checks import orphan_fact_keys
+
+    fact = spark.createDataFrame([(1, 10, 20, 30), (2, 10, 21, 30), (3, 11, 21, None)],
+                                 "fact_id bigint, location_id bigint, condition_id bigint, wind_dir_id bigint")
+    dims = {
+        "dim_location": spark.createDataFrame([(10,)], "id bigint"),
+        "dim_condition": spark.createDataFrame([(20,), (21,)], "id bigint"),
+        "dim_wind_dir": spark.createDataFrame([(31,)], "id bigint"),
+    }
+    got = sorted(tuple(r) for r in orphan_fact_keys(fact, dims).collect())
+    assert got == [("location_id", 11, 1), ("wind_dir_id", 30, 2)]

@@ -1,4 +1,4 @@
-"""The warehouse models against their reference SQL, at sf0.01 and on the
+"""The warehouse models against their expected-result SQL, at sf0.01 and on the
 odd tables (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_model_matches_reference_sql(spark, scale, name, job, query):
+def test_model_matches_expected_sql(spark, scale, name, job, query):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), tables, query)

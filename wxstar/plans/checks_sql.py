@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-zone checks and audits.
+"""Expected-result SQL (DuckDB dialect) for the raw-zone checks and audits.
 
 The check catalogue is data, so the checks are stated over a long form of
 the raw zone: one row per (raw row, column) with the value as text and as a

@@ -24,23 +24,22 @@ def compact(spark: SparkSession, raw: DataFrame, target: str, target_bytes: int
     """Write ``raw`` under a new version folder of ``target``, partitioned by
     landed_date, in files of about ``target_bytes``; return that folder.
 
-    Rows are range-partitioned on (landed_date, row id), so a landed_date
-    holding a third of the zone spreads over many tasks instead of one, and
-    ``maxRecordsPerFile`` (target size over the mean row size) caps every
-    file. No row is changed, dropped or deduplicated. The new version
+    Rows are range-partitioned on (landed_date, row id) into about
+    size / ``target_bytes`` tasks (size from the scan's statistics, no extra
+    pass), so every task, and so every file it writes, holds about
+    ``target_bytes`` or less, and a landed_date holding a third of the zone
+    spreads over many tasks instead of one. No row is changed, dropped or
+    deduplicated. The new version
     becomes current (``_CURRENT`` names it) only after all its files are
     written, so readers never see a half-written zone; earlier versions are
     left in place for their readers.
     """
-    rows = raw.count()
     size = max(input_bytes(raw), 1)
-    per_row = max(size / max(rows, 1), 1.0)
-    per_file = max(int(target_bytes / per_row), 1)
-    parts = max(int(math.ceil(rows / per_file)), 1)
+    parts = max(int(math.ceil(size / target_bytes)), 1)
     version = f"{target.rstrip('/')}/v-{uuid.uuid4().hex}"
     laid_out = raw.select(*RAW_ZONE_SCHEMA.fieldNames()).repartitionByRange(
         parts, "landed_date", "sys_col_row_guid")
-    (laid_out.write.option("maxRecordsPerFile", per_file).partitionBy("landed_date").parquet(version))
+    laid_out.write.partitionBy("landed_date").parquet(version)
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
         f"{target.rstrip('/')}/_CURRENT")
     return version

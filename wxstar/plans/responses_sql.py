@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for request URLs and landing paths."""
+"""Expected-result SQL (DuckDB dialect) for request URLs and landing paths."""
 
 from __future__ import annotations
 

@@ -32,7 +32,6 @@ ingestion stamps loaded by all earlier runs.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +134,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(p).where(F.col(COMMIT).isin(list(commits)))
 
     def table(self, name: str, keep_run: bool = False) -> DataFrame:
-        """A stored table as of the last complete commit, in contract columns."""
+        """A stored table as of the last complete commit, in its published columns."""
         df = self._stored(name, self._commits()).drop(COMMIT)
         return df if keep_run or RUN not in df.columns else df.drop(RUN)
 
@@ -231,11 +230,14 @@ class Warehouse:
         # the same forecast hours, so the stored side is cut to the batch's
         # time_epoch range before the anti-join (row-group pruning).
         winners = models.first_loaded_versions(staged)
-        lo, hi = staged.agg(F.min("time_epoch"), F.max("time_epoch")).first()
-        stored = self._stored("raw_to_bronze", commits).select("fact_id", "time_epoch")
-        if lo is not None:
-            stored = stored.where(F.col("time_epoch").between(lo, hi) | (F.col("fact_id") == -1))
-        new_r2b = winners.join(stored.select("fact_id"), "fact_id", "left_anti")
+        if commits:
+            lo, hi = staged.agg(F.min("time_epoch"), F.max("time_epoch")).first()
+            stored = self._stored("raw_to_bronze", commits).select("fact_id", "time_epoch")
+            if lo is not None:
+                stored = stored.where(F.col("time_epoch").between(lo, hi) | (F.col("fact_id") == -1))
+            new_r2b = winners.join(stored.select("fact_id"), "fact_id", "left_anti")
+        else:
+            new_r2b = winners
         self._write("raw_to_bronze", models.bronze_columns(new_r2b), key)
         r2b_delta = self._stored("raw_to_bronze", [key]).drop(COMMIT)
 
@@ -250,8 +252,9 @@ class Warehouse:
             first = keyed.groupBy("id").agg(F.min(F.struct(RUN, *attrs)).alias("t"))
             rows = first.select("id", *[F.col("t." + a).alias(a) for a in attrs],
                                 F.col("t." + RUN).alias(RUN))
-            stored_ids = self._stored(name, commits).select("id")
-            self._write(name, rows.join(stored_ids, "id", "left_anti"), key)
+            if commits:
+                rows = rows.join(self._stored(name, commits).select("id"), "id", "left_anti")
+            self._write(name, rows, key)
 
         # fact_weather: the high-water mark of a run is the running max of the
         # stamps loaded before it. One value per run reaches the driver.

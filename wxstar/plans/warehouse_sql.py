@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse models.
+"""Expected-result SQL (DuckDB dialect) for the warehouse models.
 
 Each constant states, over a view named ``raw_hourly``, what one model
 returns after the run-by-run build, written the plain way: one window per

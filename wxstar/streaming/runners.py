@@ -1,4 +1,4 @@
-"""Structured Streaming drivers of the warehouse build and of landing.
+"""Structured Streaming runners of the warehouse build and of landing.
 
 Both read files as a stream, hand each micro-batch to the same code the
 batch jobs use, and keep progress in a checkpoint folder. ``foreachBatch``
