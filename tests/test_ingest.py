@@ -183,3 +183,15 @@ def test_estimates_stay_in_bounds(spark):
         target = math.ceil(len(vals) / 2)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.temp_median]
         assert ranks and min(abs(k - target) for k in ranks) <= int(0.01 * len(vals))
+
+
+def test_landing_stores_its_quarantine(spark):
+    from wxstar.plans import ingest
+    from wxstar.session import table_path, work_dir
+
+    tables = data_dir("odd")
+    jobs.ingest_raw_hourly(spark, tables)
+    zone = work_dir(spark, "landing", table_path(tables, "api_responses"))
+    stored = {r.response_id: r.reason for r in ingest.read_quarantine(spark, zone).collect()}
+    listed = {r.response_id: r.reason for r in jobs.quarantine_rejected_responses(spark, tables).collect()}
+    assert stored == listed and stored

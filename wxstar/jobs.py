@@ -36,6 +36,7 @@ def full_refresh_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     raw_path = table_path(tables_dir, "raw_hourly")
     wh = Warehouse(spark, work_dir(spark, "warehouse-full", raw_path))
     wh.full_refresh(raw_hourly(spark, tables_dir))
+    wh.publish_views()
     return wh
 
 
@@ -51,14 +52,17 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location dimension: one row per distinct cleaned location, keyed by its hash."""
     return incremental_warehouse(spark, tables_dir).table("dim_location")
 
 
 def dim_wind_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind-direction dimension: one row per cleaned compass label (NULL gets key -1)."""
     return incremental_warehouse(spark, tables_dir).table("dim_wind_dir")
 
 
 def dim_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition dimension: one row per cleaned (text, icon, code); a code alone is not a key."""
     return incremental_warehouse(spark, tables_dir).table("dim_condition")
 
 
@@ -161,42 +165,52 @@ def records_at_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_day_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per forecast day of every successful reply: daily summary and astronomy."""
     return responses.forecast_day_records(_responses(spark, tables_dir))
 
 
 def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-conditions block of every successful reply."""
     return responses.current_conditions(_responses(spark, tables_dir))
 
 
 def response_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which place each location query resolved to, from the reply's location block."""
     return responses.response_locations(_responses(spark, tables_dir))
 
 
 def infer_hour_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON type of every hourly field across all replies, integers widened where needed."""
     return responses.infer_hour_schema(_responses(spark, tables_dir))
 
 
 def forecast_hours_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly records of every forecast day, not only the first, under the declared record."""
     return responses.forecast_hours_all_days(_responses(spark, tables_dir))
 
 
 def hour_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reply, hourly fields missing, unknown or of the wrong type against the declared record."""
     return responses.hour_field_drift(_responses(spark, tables_dir))
 
 
 def build_request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fetch URL per enabled config, location percent-encoded, no key in it."""
     return ingest.request_urls(_configs(spark, tables_dir))
 
 
 def quarantine_rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reply that lands no hourly rows, with the first reason it fails."""
     return ingest.quarantine(_responses(spark, tables_dir), _configs(spark, tables_dir))
 
 
 def landing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-fetch raw-zone file name of every reply."""
     return ingest.landing_paths(_responses(spark, tables_dir), _configs(spark, tables_dir))
 
 
 def landing_path_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing paths that two or more replies would write (one would overwrite the other)."""
     return ingest.landing_path_collisions(_responses(spark, tables_dir), _configs(spark, tables_dir))
 
 
@@ -243,14 +257,17 @@ def data_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_row_guids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw row ids stamped more than once: files landed twice."""
     return checks.repeated_row_guids(raw_hourly(spark, tables_dir))
 
 
 def unaccepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw value outside an accepted-values rule, with its row count."""
     return checks.unaccepted_values(raw_hourly(spark, tables_dir), _rules(spark, tables_dir))
 
 
 def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact foreign-key values without a dimension row, per key column."""
     t = incremental_warehouse(spark, tables_dir).tables()
     return checks.orphan_fact_keys(t["fact_weather"], t)
 
@@ -267,22 +284,27 @@ def check_rule_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files written to a partition later than the UTC date of their stamp."""
     return checks.late_landed_files(raw_hourly(spark, tables_dir))
 
 
 def location_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw location spellings that clean to the same text, with their keys and rows."""
     return checks.location_spelling_variants(raw_hourly(spark, tables_dir))
 
 
 def condition_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Condition codes seen with more than one cleaned text."""
     return checks.condition_code_conflicts(raw_hourly(spark, tables_dir))
 
 
 def approx_fact_keys_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw spelling: exact rows and a sketch estimate of distinct forecast hours."""
     return checks.approx_fact_keys_per_location(raw_hourly(spark, tables_dir))
 
 
 def approx_hourly_temp_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median temperature per location and local hour, bounded rank error."""
     t = incremental_warehouse(spark, tables_dir).tables()
     return checks.approx_hourly_temp_median(t["fact_weather"], t["dim_location"])
 
@@ -316,14 +338,17 @@ def stream_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 
 def raw_to_bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """raw_to_bronze kept current from the raw zone read as a file stream."""
     return stream_warehouse(spark, tables_dir).table("raw_to_bronze")
 
 
 def fact_weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fact_weather kept current from the raw zone read as a file stream."""
     return stream_warehouse(spark, tables_dir).table("fact_weather")
 
 
 def warehouse_stream_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every table and view of the stream-built warehouse."""
     return stream_warehouse(spark, tables_dir).row_counts()
 
 
