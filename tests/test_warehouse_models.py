@@ -29,6 +29,7 @@ CASES = [
     ("warehouse_stream_build", jobs.warehouse_stream_build, sql.WAREHOUSE_ROW_COUNTS_SQL),
     ("fact_weather_wide", jobs.fact_weather_wide, sql.FACT_WEATHER_WIDE_SQL),
     ("hwm_skipped_rows", jobs.hwm_skipped_rows, sql.HWM_SKIPPED_ROWS_SQL),
+    ("fact_hours_missing", jobs.fact_hours_missing, sql.MISSING_FACT_HOURS_SQL),
     ("stale_bronze_versions", jobs.stale_bronze_versions, sql.STALE_BRONZE_VERSIONS_SQL),
     ("version_ranking", jobs.version_ranking, sql.VERSION_RANKING_SQL),
     ("revision_spread", jobs.revision_spread, sql.REVISION_SPREAD_SQL),

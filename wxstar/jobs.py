@@ -117,6 +117,12 @@ def fact_weather_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.wide_facts(t["fact_weather"], t)
 
 
+def fact_hours_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and local day with facts, the local hours without one."""
+    t = incremental_warehouse(spark, tables_dir).tables()
+    return models.missing_fact_hours(t["fact_weather"], t["dim_location"])
+
+
 def hwm_skipped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows the fact's high-water mark kept out (late files)."""
     t = incremental_warehouse(spark, tables_dir).tables()

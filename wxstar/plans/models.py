@@ -186,3 +186,22 @@ def revision_spread(raw: DataFrame) -> DataFrame:
     return g.where(F.col("versions") > 1).select(
         "fact_id", "location", "time_epoch", "versions", "min_temp_c", "max_temp_c",
         (F.col("max_temp_c") - F.col("min_temp_c")).alias("temp_spread"))
+
+
+def missing_fact_hours(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Per location and local day with facts, the local hours 0-23 that have
+    none: gaps left by failed fetches or by late files kept out of the fact.
+
+    The set of hours per (location id, day) holds at most 24 values, so it is
+    collected per group after a partial aggregation; the location text is
+    joined on after aggregating. On a day the clocks skip an hour that hour
+    is reported missing, since it has no wall-clock time.
+    """
+    per_day = fact.groupBy("location_id", F.to_date("timestamp").alias("local_date")).agg(
+        F.collect_set("hour").alias("hours"))
+    all_hours = F.sequence(F.lit(0).cast("bigint"), F.lit(23).cast("bigint"))
+    gaps = per_day.select("location_id", "local_date", F.size("hours").cast("bigint").alias("hours_present"),
+                          F.array_sort(F.array_except(all_hours, F.col("hours"))).alias("missing_hours"))
+    named = gaps.where(F.size("missing_hours") > 0).join(
+        dim_location.select(F.col("id").alias("location_id"), "location"), "location_id", "inner")
+    return named.select("location", "local_date", "hours_present", "missing_hours")

@@ -185,3 +185,13 @@ REVISION_SPREAD_SQL = f"""SELECT fact_id, min(location) AS location, min(time_ep
   max(temp_c) AS max_temp_c, max(temp_c) - min(temp_c) AS temp_spread
 FROM (SELECT {_K.format("CAST(time_epoch AS VARCHAR) || '_' || location")} AS fact_id, * FROM raw_hourly)
 GROUP BY fact_id HAVING count(DISTINCT sys_col_row_guid) > 1"""
+
+MISSING_FACT_HOURS_SQL = f"""WITH {FACT_CTE},
+per_day AS (
+  SELECT location_id, CAST(timestamp AS DATE) AS local_date, list(DISTINCT hour) AS hours
+  FROM fact_weather GROUP BY location_id, CAST(timestamp AS DATE)
+)
+SELECT d.location, p.local_date, CAST(len(p.hours) AS BIGINT) AS hours_present,
+       list_sort(list_filter(range(24), lambda h: NOT list_contains(p.hours, h))) AS missing_hours
+FROM per_day p JOIN dim_location d ON p.location_id = d.id
+WHERE len(p.hours) < 24"""
