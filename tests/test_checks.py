@@ -24,6 +24,7 @@ CASES = [
     ("build_request_urls", jobs.build_request_urls, responses_sql.BUILD_REQUEST_URLS_SQL),
     ("landing_paths", jobs.landing_paths, responses_sql.LANDING_PATHS_SQL),
     ("landing_path_collisions", jobs.landing_path_collisions, responses_sql.LANDING_PATH_COLLISIONS_SQL),
+    ("fetch_error_summary", jobs.fetch_error_summary, responses_sql.FETCH_ERROR_SUMMARY_SQL),
 ]
 
 

@@ -220,6 +220,11 @@ def landing_path_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.landing_path_collisions(_responses(spark, tables_dir), _configs(spark, tables_dir))
 
 
+def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed fetches per config and status, with the latest error."""
+    return ingest.fetch_error_summary(spark.read.parquet(table_path(tables_dir, "api_responses")))
+
+
 def ingest_raw_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the hourly records of every successful response and return the
     stored rows (row ids as stored)."""

@@ -23,3 +23,9 @@ LANDING_PATH_COLLISIONS_SQL = f"""WITH p AS ({LANDING_PATHS_SQL})
 SELECT landing_path, CAST(count(*) AS BIGINT) AS responses, list_sort(list(response_id)) AS response_ids
 FROM p WHERE landing_path IS NOT NULL
 GROUP BY landing_path HAVING count(*) >= 2"""
+
+FETCH_ERROR_SUMMARY_SQL = """SELECT config_id, http_status, CAST(count(*) AS BIGINT) AS failures,
+       min(requested_at) AS first_failed_at, max(requested_at) AS last_failed_at,
+       arg_max(error_text, (requested_at, response_id)) AS last_error
+FROM api_responses WHERE http_status IS NULL OR http_status <> 200
+GROUP BY config_id, http_status"""
