@@ -59,7 +59,7 @@ class HttpsTransport:
         except urllib.error.HTTPError as e:
             body = e.read().decode("utf-8", "replace") if e.fp else None
             return e.code, body, f"{e.code} {type(e).__name__}"
-        except (urllib.error.URLError, TimeoutError, OSError) as e:
+        except (urllib.error.URLError, TimeoutError, OSError, ValueError) as e:
             return None, None, _scrub(f"{type(e).__name__}: {getattr(e, 'reason', e)}", self._key)
 
 
