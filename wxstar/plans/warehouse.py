@@ -92,6 +92,15 @@ def _derive_schemas(spark: SparkSession) -> dict[str, T.StructType]:
             for k, v in out.items()}
 
 
+def _new_landed_dates(raw: DataFrame, applied: Sequence[dt.date]) -> list[dt.date]:
+    """landed_date values of ``raw`` not in ``applied``, ascending. Applied
+    dates are filtered out first, so on a zone partitioned by landed_date
+    only the new partitions are read."""
+    pending = raw.where(~F.col("landed_date").isin(list(applied))) if applied else raw
+    found = [r[0] for r in pending.select("landed_date").distinct().collect() if r[0] is not None]
+    return sorted(found)
+
+
 class Warehouse:
     """A warehouse stored under ``root``, built run by run from a raw zone."""
 
@@ -182,9 +191,8 @@ class Warehouse:
         """landed_date values of ``raw`` not applied yet, ascending.
 
         One value per landed day reaches the driver, never rows."""
-        applied = set(self.applied_runs())
-        found = [r[0] for r in raw.select("landed_date").distinct().collect() if r[0] is not None]
-        return sorted(d for d in found if d not in applied)
+        applied = self.applied_runs()
+        return _new_landed_dates(raw, applied)
 
     def build(self, raw: DataFrame, runs_per_commit: int | None = None) -> list[dt.date]:
         """Apply every pending run of ``raw``, ``runs_per_commit`` per commit
@@ -373,9 +381,7 @@ class RevisionLoad:
         return self.stored().drop(self.DAY, RUN)
 
     def build(self, raw: DataFrame, runs_per_commit: int | None = None) -> None:
-        done = {r[RUN] for r in self._log()}
-        found = [r[0] for r in raw.select("landed_date").distinct().collect() if r[0] is not None]
-        pending = sorted(d for d in found if d not in done)
+        pending = _new_landed_dates(raw, [r[RUN] for r in self._log()])
         step = runs_per_commit or max(len(pending), 1)
         for i in range(0, len(pending), step):
             self.apply_runs(raw, pending[i:i + step])
