@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxstar.llm import bpe, language, mixing, sharding
-from wxstar.session import ship_by_value, table_path
+from wxstar.llm import bpe, fingerprints, language, mixing, secrets, sharding, topk
+from wxstar.session import fresh_dir, ship_by_value, table_path
 
 #: Rank file in the folder of tokenizers that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -78,3 +78,58 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     samples = language.sample_labelled(docs.where(~held_out))
     predicted = language.identify(docs.select("doc_id", "text"), samples)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and where they are."""
+    docs = _read(spark, sf_dir).select("doc_id", "text")
+    found = secrets.find_secrets(docs, fresh_dir(spark, "secret-ledger"))
+    base = ("assign", "access", "hex")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def of(*kinds: str):
+        return F.filter("spans", lambda x: x["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    digest = F.sha2(joined(of(*base)).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The copy ends in the start of the next document instead of its own
+    second half.
+    """
+    docs = _read(spark, sf_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    links = fingerprints.link_next(docs.select("doc_id", F.length("text").alias("n_chars")))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    followed = links.select(F.col("doc_id").alias("before"), F.col("next").alias("doc_id"), half.alias("half"))
+    heads = docs.join(followed, "doc_id").select(F.col("before").alias("doc_id"), F.substring("text", F.lit(1), F.col("half")).alias("head"))
+    length = F.length("text")
+    edited = F.concat(F.substring("text", F.lit(1), length - F.floor(length / 2).cast("int")), "head")
+    both = docs.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited"))
+    prints = fingerprints.fingerprint(both, {"text": "own", "edited": "changed"})
+    folder = fresh_dir(spark, "fingerprints")
+    prints.join(both.select("doc_id", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")), "doc_id").write.parquet(folder)
+    prints = spark.read.parquet(folder)
+    following = prints.select(F.col("doc_id").alias("next"), F.col("own").alias("following"))
+    return (
+        links.join(prints, "doc_id")
+        .join(following, "next")
+        .select(
+            "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
+            fingerprints.as_text(F.col("own")).alias("fingerprint"),
+            fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+            fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+            fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"),
+        )
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    vectors = _read(spark, sf_dir, "embeddings")
+    return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
