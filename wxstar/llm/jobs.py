@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxstar.llm import bpe, fingerprints, language, mixing, secrets, sharding, topk
+from wxstar.llm import bpe, classes, fingerprints, language, mixing, repeats, secrets, sharding, topk
 from wxstar.session import fresh_dir, ship_by_value, table_path
 
 #: Rank file in the folder of tokenizers that TOKENIZER_DIR names.
@@ -133,3 +133,19 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 vectors with the highest inner product for every twentieth vector."""
     vectors = _read(spark, sf_dir, "embeddings")
     return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document by a class-based model trained on four fifths of them."""
+    docs = _read(spark, sf_dir)
+    held_out = _key_remainder(5) == 1
+    model = classes.train(docs.where(~held_out))
+    scored = classes.score(docs.select("doc_id", "text"), model)
+    tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", tokens, "base_score", "score")
+
+
+def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop from every document the passages of 13 words that an earlier one holds."""
+    kept = repeats.drop_repeats(_read(spark, sf_dir), size=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
