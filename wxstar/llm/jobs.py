@@ -7,22 +7,20 @@ from __future__ import annotations
 
 import hashlib
 import os
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxstar.llm import bpe, classes, fingerprints, language, mixing, repeats, secrets, sharding, topk
-from wxstar.session import fresh_dir, ship_by_value, table_path
+from wxstar.llm import bpe, classes, fingerprints, language, mixing, near, repeats, secrets, sharding, topk
+from wxstar.session import fresh_dir, table_path
 
 #: Rank file in the folder of tokenizers that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
-    ship_by_value(sys.modules["wxstar"])
     return spark.read.parquet(table_path(sf_dir, table))
 
 
@@ -149,3 +147,8 @@ def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drop from every document the passages of 13 words that an earlier one holds."""
     kept = repeats.drop_repeats(_read(spark, sf_dir), size=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their shingles of four words."""
+    return near.group_near_duplicates(_read(spark, sf_dir), size=4, percent=80)
