@@ -15,7 +15,7 @@ heavier than others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,11 +48,11 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _each_hash(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct hashes with the smallest and the largest id that they stand with."""
+    if not len(hashes):
+        return hashes, ids, ids
     order = np.argsort(hashes, kind="stable")
     hashes, ids = hashes[order], ids[order]
-    edges = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, np.int64)
-    if not len(edges):
-        return hashes, ids, ids
+    edges = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
     return hashes[edges], np.minimum.reduceat(ids, edges), np.maximum.reduceat(ids, edges)
 
 
@@ -72,19 +72,28 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.nda
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors that more than one document holds, for every group that holds them."""
-    for (hashes, low, high, part), edges in _whole_runs(batches):
-        many = np.minimum.reduceat(low, edges) < np.maximum.reduceat(high, edges)
-        rows = np.repeat(many, np.diff(np.append(edges, len(hashes))))
+    """Anchors that more than one document holds, for every group that holds them.
+
+    A group's number is negative (counted from -1) if several of its documents hold the anchor.
+    """
+    for (hashes, part), edges in _whole_runs(batches):
+        sizes = np.diff(np.append(edges, len(hashes)))
+        rows = np.repeat((sizes > 1) | (np.minimum.reduceat(part, edges) < 0), sizes)
+        part = np.where(part < 0, -1 - part, part)
         yield pa.RecordBatch.from_arrays([pa.array(part[rows]), pa.array(hashes[rows])], names=["part", "hash"])
 
 
 def _earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first document with each window, for every group in which a later one holds it."""
-    for (hashes, low, high, part), edges in _whole_runs(batches):
-        first = np.repeat(np.minimum.reduceat(low, edges), np.diff(np.append(edges, len(hashes))))
-        rows = first < high
-        yield pa.RecordBatch.from_arrays([pa.array(x[rows]) for x in (part, hashes, first)], names=["part", "hash", "first"])
+    """For every group with a window that an earlier document holds: the document behind which it goes.
+
+    That is the first holder if it is in the same group, else the least number.
+    """
+    for (hashes, ids, part), edges in _whole_runs(batches):
+        sizes = np.diff(np.append(edges, len(hashes)))
+        first, home = np.repeat(ids[edges], sizes), np.repeat(part[edges], sizes)  # rows are sorted by id
+        rows = first < ids
+        after = np.where(part == home, first, np.iinfo(np.int64).min)
+        yield pa.RecordBatch.from_arrays([pa.array(x[rows]) for x in (part, hashes, after)], names=["part", "hash", "first"])
 
 
 def _lookup(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,29 +137,33 @@ def drop_repeats(docs: DataFrame, size: int = 13, key: str = "doc_id", text: str
     texts = docs.select(part.alias("part"), F.col(key).cast("long").alias("id"), F.col(text).alias("text")).repartition("part")
     groups = texts.groupBy("part")  # each use below reads the same shuffled texts
 
-    def send(table: pa.Table, find: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> pa.Table:
-        words = find_words(table.column("text"))
-        starts, hashes = find(words)
-        found = _each_hash(hashes, _numbers(table, "id")[words.text[starts]])
-        part = np.full(len(found[0]), table.column("part")[0].as_py(), np.int32)
-        return pa.table(dict(zip(("hash", "low", "high", "part"), (*found, part), strict=True)))
+    # Anchors only point at what may match, so they need no more bits than
+    # keep chance matches rare among all of them.
+    drop = np.uint64(max(0, 64 - 6 - int(total + 1).bit_length()))
+
+    def anchor_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        at, hashes = _anchors(words, size)
+        return at, (hashes.view(np.uint64) >> drop).view(np.int64)
 
     def anchors(table: pa.Table) -> pa.Table:
-        return send(table, lambda words: _anchors(words, size))
+        words = find_words(table.column("text"))
+        at, hashes = anchor_hashes(words)
+        hashes, low, high = _each_hash(hashes, words.text[at])
+        part = table.column("part")[0].as_py()
+        return pa.table({"hash": hashes, "part": np.where(low < high, -1 - part, part).astype(np.int32)})
 
     def windows(table: pa.Table, shared: pa.Table) -> pa.Table:
-        known = np.sort(_numbers(shared, "hash"))
-
-        def around_anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
-            at, hashes = _anchors(words, size)
-            marks = np.zeros(len(words.starts) + PERIOD + 1, np.int32)
-            marks[at[_lookup(known, hashes)[1]] + 1] = 1
-            marks = np.cumsum(marks)
-            starts, hashes = window_hashes(words, size)
-            near = marks[starts + PERIOD] > marks[starts]
-            return starts[near], hashes[near]
-
-        return send(table, around_anchors)
+        words, known = find_words(table.column("text")), np.sort(_numbers(shared, "hash"))
+        at, hashes = anchor_hashes(words)
+        marks = np.zeros(len(words.starts) + PERIOD + 1, np.int32)
+        marks[at[_lookup(known, hashes)[1]] + 1] = 1
+        marks = np.cumsum(marks)
+        starts, hashes = window_hashes(words, size)
+        near = marks[starts + PERIOD] > marks[starts]
+        hashes, low, high = _each_hash(hashes[near], _numbers(table, "id")[words.text[starts[near]]])
+        more = low < high  # the last holder stands for all but the first
+        hashes, ids = np.append(hashes, hashes[more]), np.append(low, high[more])
+        return pa.table({"hash": hashes, "id": ids, "part": np.full(len(ids), table.column("part")[0].as_py(), np.int32)})
 
     def cut(table: pa.Table, earlier: pa.Table) -> pa.Table:
         words, ids = find_words(table.column("text")), _numbers(table, "id")
@@ -169,8 +182,8 @@ def drop_repeats(docs: DataFrame, size: int = 13, key: str = "doc_id", text: str
         columns = [table.column("id"), _join_words(words, keep), pa.array(words.counts), pa.array(removed)]
         return pa.table(dict(zip((key, text, "n_words", "n_removed"), columns, strict=True)))
 
-    sent = "hash long, low long, high long, part int"
-    shared = groups.applyInArrow(anchors, sent).repartition("hash").sortWithinPartitions("hash").mapInArrow(_shared, "part int, hash long")
-    near = groups.cogroup(shared.groupBy("part")).applyInArrow(windows, sent)
-    earlier = near.repartition("hash").sortWithinPartitions("hash").mapInArrow(_earlier, "part int, hash long, first long")
+    shared = groups.applyInArrow(anchors, "hash long, part int")
+    shared = shared.repartition("hash").sortWithinPartitions("hash").mapInArrow(_shared, "part int, hash long")
+    near = groups.cogroup(shared.groupBy("part")).applyInArrow(windows, "hash long, id long, part int")
+    earlier = near.repartition("hash").sortWithinPartitions("hash", "id").mapInArrow(_earlier, "part int, hash long, first long")
     return groups.cogroup(earlier.groupBy("part")).applyInArrow(cut, f"{key} long, {text} string, n_words long, n_removed long")
