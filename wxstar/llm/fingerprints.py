@@ -1,11 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by their counts. Words are dealt into bins
-by their hash; in each bin, gamma-distributed numbers that depend on the word
-alone pick one word at one weight level. Two texts pick the same in a bin
-with a probability equal to the generalised Jaccard similarity of what they
-have there: the sum of the smaller over the sum of the larger weights. All of
-it is DataFrame work.
+A text is a set of words weighted by their counts. Words are dealt into a few
+bins by their hash; in each bin, gamma-distributed numbers that depend on the
+word alone pick one word at one weight level, several times over. Two texts
+pick the same with a probability equal to the generalised Jaccard similarity
+of what they have there: the sum of the smaller over the sum of the larger
+weights. All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from wxstar.session import checkpoint_dir
 
-#: Bins, and so samples, of a fingerprint.
-BINS = 64
+#: Bins of a fingerprint, and samples drawn in each.
+BINS, DRAWS = 8, 8
 _LOW = 0xFFFFFFFF
 
 
-def _sample(word: Column, weight: Column) -> Column:
+def _sample(word: Column, weight: Column, draw: int) -> Column:
     """Rank of a word in its bin (high bits; the least is picked) and what picking it means (low bits)."""
 
     def uniforms(seed: int) -> tuple[Column, Column]:
-        bits = F.xxhash64(word, F.lit(seed))
+        bits = F.xxhash64(word, F.lit(3 * draw + seed))
         high = F.shiftrightunsigned(bits, 32)
         return (high + 0.5) / 2.0**32, (bits.bitwiseAND(F.lit(_LOW)) + 0.5) / 2.0**32
 
@@ -40,7 +40,7 @@ def fingerprint(docs: DataFrame, texts: dict[str, str], key: str = "doc_id") ->
     """One row per ``key`` with the fingerprints of its text columns.
 
     ``texts`` maps text columns to the columns that hold their fingerprints:
-    arrays of bin * 2**32 + sample, one for each bin with a word, by bin. A
+    arrays of place * 2**32 + sample, DRAWS for each bin with a word, by place. A
     null or empty text has an empty array. Rows of equal key count as one
     text. If the rows are partitioned by key already, nothing is shuffled.
     """
@@ -51,13 +51,17 @@ def fingerprint(docs: DataFrame, texts: dict[str, str], key: str = "doc_id") ->
         .select(key, "kind", F.when(F.col("word") != "", F.xxhash64("word")).alias("word"))
     )
     counts = words.groupBy(key, "kind", "word").agg(F.count("*").alias("weight"))
-    bins = counts.select(
-        key, "kind", F.pmod("word", F.lit(BINS)).alias("bin"), F.when(F.col("word").isNotNull(), _sample(F.col("word"), F.col("weight"))).alias("pick")
+    picked = F.col("word").isNotNull()
+    bins = counts.withColumn("bin", F.pmod("word", F.lit(BINS)))
+    picks = bins.groupBy(key, "kind", "bin").agg(
+        *(F.min(F.when(picked, _sample(F.col("word"), F.col("weight"), draw))).alias(f"pick{draw}") for draw in range(DRAWS))
     )
-    picks = bins.groupBy(key, "kind", "bin").agg(F.min("pick").alias("pick"))
-    sample = F.shiftleft("bin", 32).bitwiseOR(F.col("pick").bitwiseAND(F.lit(_LOW)))
+    samples = F.array(
+        *(F.shiftleft(F.col("bin") * DRAWS + draw, 32).bitwiseOR(F.col(f"pick{draw}").bitwiseAND(F.lit(_LOW))) for draw in range(DRAWS))
+    )
+    filled = F.col("bin").isNotNull()
     return picks.groupBy(key).agg(
-        *(F.sort_array(F.collect_list(F.when(F.col("kind") == i, sample))).alias(name) for i, name in enumerate(texts.values()))
+        *(F.sort_array(F.flatten(F.collect_list(F.when(filled & (F.col("kind") == i), samples)))).alias(name) for i, name in enumerate(texts.values()))
     )
 
 
@@ -68,7 +72,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A fingerprint as hexadecimal digits, ten for each bin in use."""
+    """A fingerprint as hexadecimal digits, ten for each sample."""
     return F.array_join(F.transform(value, lambda v: F.lpad(F.hex(v), 10, "0")), "")
 
 
