@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import http.client
 import os
+import urllib.error
+import urllib.parse
+import urllib.request
 
 from wxstar.plans import ingest
 from wxstar.sources.http import FileTransport, HttpsTransport, fetch, reply_name
@@ -16,6 +20,19 @@ def test_https_transport_keeps_the_key_out_of_errors():
     assert error and key not in error
 
 
+def test_transport_failures_are_rows_without_the_key(monkeypatch):
+    # made-up key whose characters change when it is encoded
+    key = "ab+c/d="
+    for failure in (urllib.error.URLError(f"no route to ?key={urllib.parse.quote_plus(key)}"), http.client.IncompleteRead(b"{"), TimeoutError()):
+
+        def fail(url, timeout, failure=failure):
+            raise failure
+
+        monkeypatch.setattr(urllib.request, "urlopen", fail)
+        status, body, error = HttpsTransport(key).get("https://weather.invalid/v1?q=Oslo")
+        assert (status, body, error) == (None, None, type(failure).__name__)
+
+
 def test_fetch_with_recorded_replies(spark, tmp_path):
     configs = spark.createDataFrame(
         [(1, "Oslo", "forecast", True), (2, "Bergen", "forecast", True), (3, "Off", "forecast", False)],

@@ -195,3 +195,14 @@ def test_landing_stores_its_quarantine(spark):
     stored = {r.response_id: r.reason for r in ingest.read_quarantine(spark, zone).collect()}
     listed = {r.response_id: r.reason for r in jobs.quarantine_rejected_responses(spark, tables).collect()}
     assert stored == listed and stored
+
+
+def test_stream_lands_a_table_of_several_files_like_one(spark, tmp_path):
+    source = data_dir("sf0.001")
+    spark.read.parquet(f"{source}/api_responses.parquet").repartition(3).write.parquet(f"{tmp_path}/api_responses.parquet")
+    spark.read.parquet(f"{source}/fetch_configs.parquet").coalesce(1).write.parquet(f"{tmp_path}/fetch_configs.parquet")
+    columns = ["location", "time_epoch", "temp_c"]
+    streamed = jobs.ingest_raw_hourly_stream(spark, str(tmp_path)).select(*columns)
+    assert streamed.count() > 0
+    assert streamed.exceptAll(jobs.ingest_raw_hourly(spark, source).select(*columns)).isEmpty()
+    assert jobs.ingest_raw_hourly(spark, source).select(*columns).exceptAll(streamed).isEmpty()

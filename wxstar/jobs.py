@@ -17,7 +17,7 @@ from wxstar.operators import quality
 from wxstar.plans import checks, compaction, ingest, models, responses
 from wxstar.plans.warehouse import RevisionLoad, Warehouse
 from wxstar.schemas import LANDED_SCHEMA
-from wxstar.session import fresh_dir, table_path, work_dir
+from wxstar.session import fresh_dir, is_folder, table_path, work_dir
 from wxstar.sources.raw_zone import raw_hourly, spread
 from wxstar.streaming import runners
 
@@ -87,8 +87,10 @@ def hourly_averages_incremental(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of every table and view after the incremental build."""
-    return incremental_warehouse(spark, tables_dir).row_counts()
+    """Row count of every table and view after the incremental build, which also publishes the views."""
+    warehouse = incremental_warehouse(spark, tables_dir)
+    warehouse.publish_views()
+    return warehouse.row_counts()
 
 
 def warehouse_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +370,7 @@ def ingest_raw_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "api_responses")
     zone = work_dir(spark, "landing-stream", path)
     schema = spark.read.parquet(path).schema
-    runners.land_from_stream(spark, tables_dir, schema, _configs(spark, tables_dir), zone, f"{zone}/_stream",
-                             file_glob="api_responses.parquet")
+    # A file stream reads folders: the table's own, or the one its single file is in.
+    folder, glob = (path, None) if is_folder(spark, path) else (tables_dir, "api_responses.parquet")
+    runners.land_from_stream(spark, folder, schema, _configs(spark, tables_dir), zone, f"{zone}/_stream", file_glob=glob)
     return ingest.read_landed(spark, zone).select(*LANDED_SCHEMA.fieldNames())

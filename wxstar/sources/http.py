@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -53,18 +54,16 @@ class HttpsTransport:
     def get(self, url: str) -> tuple[int | None, str | None, str | None]:
         sep = "&" if "?" in url else "?"
         full = url + sep + urllib.parse.urlencode({self.key_param: self._key})
+        # Errors are named by their type: their text can hold the URL, and so the key.
         try:
-            with urllib.request.urlopen(full, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace"), None
-        except urllib.error.HTTPError as e:
-            body = e.read().decode("utf-8", "replace") if e.fp else None
-            return e.code, body, f"{e.code} {type(e).__name__}"
-        except (urllib.error.URLError, TimeoutError, OSError, ValueError) as e:
-            return None, None, _scrub(f"{type(e).__name__}: {getattr(e, 'reason', e)}", self._key)
-
-
-def _scrub(text: str, secret: str) -> str:
-    return text.replace(secret, "***") if secret else text
+            try:
+                with urllib.request.urlopen(full, timeout=self.timeout) as resp:
+                    return resp.status, resp.read().decode("utf-8", "replace"), None
+            except urllib.error.HTTPError as e:
+                body = e.read().decode("utf-8", "replace") if e.fp else None
+                return e.code, body, f"{e.code} {type(e).__name__}"
+        except (OSError, http.client.HTTPException, ValueError) as e:
+            return None, None, type(e).__name__
 
 
 def reply_name(url: str) -> str:

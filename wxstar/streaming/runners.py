@@ -16,16 +16,14 @@ from wxstar.plans.warehouse import Warehouse
 from wxstar.schemas import RAW_ZONE_SCHEMA
 
 
-def build_from_stream(spark: SparkSession, warehouse: Warehouse, zone: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+def build_from_stream(spark: SparkSession, warehouse: Warehouse, zone: str, checkpoint: str) -> None:
     """Bring ``warehouse`` up to date from the raw ``zone`` (a folder
     partitioned by landed_date) read as a file stream, until no new files
     are left. Each micro-batch applies the landed_date partitions it holds,
-    in ascending order, as one commit of all six tables."""
-    reader = spark.readStream.schema(RAW_ZONE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(zone)
+    in ascending order, as one commit of all six tables. A micro-batch takes
+    all files that are there: a limit on files would split a landed_date, or
+    apply a later one first, as Spark orders files by modification time."""
+    source = spark.readStream.schema(RAW_ZONE_SCHEMA).parquet(zone)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         warehouse.apply_batch(batch, epoch)
