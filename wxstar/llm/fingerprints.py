@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wxstar.session import checkpoint_dir
 
 #: Bins of a fingerprint, and samples drawn in each.
-BINS, DRAWS = 8, 8
+BINS, DRAWS = 16, 4
 _LOW = 0xFFFFFFFF
 
 
