@@ -14,6 +14,7 @@ import duckdb
 import pytest
 
 from tests.oracle import rows_of
+from wxstar import jobs
 from wxstar.plans import warehouse_sql as sql
 from wxstar.plans.warehouse import TABLES, RevisionLoad, Warehouse
 from wxstar.schemas import RAW_ZONE_SCHEMA
@@ -234,3 +235,69 @@ def test_orphan_fact_keys(spark):
     }
     got = sorted(tuple(r) for r in orphan_fact_keys(fact, dims).collect())
     assert got == [("location_id", 11, 1), ("wind_dir_id", 30, 2)]
+
+
+def test_new_days_are_added_and_a_replaced_zone_is_built_again(spark, raw, tmp_path):
+    zone = f"{tmp_path}/raw_hourly.parquet"
+    raw.where("landed_date < DATE'2025-05-03'").coalesce(1).write.parquet(zone)
+    first = jobs.incremental_warehouse(spark, str(tmp_path))
+    assert first.applied_runs() == [DAY1, DAY2]
+    files = set(first.table("bronze").inputFiles())
+
+    raw.where("landed_date = DATE'2025-05-03'").coalesce(1).write.mode("append").parquet(zone)
+    second = jobs.incremental_warehouse(spark, str(tmp_path))
+    assert second.root == first.root and second.applied_runs() == [DAY1, DAY2, DAY3]
+    assert files < set(second.table("bronze").inputFiles())
+    assert len({r["commit_key"] for r in second.run_log().collect()}) == 2
+    at_once = Warehouse(spark, fresh_root(spark))
+    at_once.build(raw)
+    assert snapshot(second) == snapshot(at_once)
+    added = {(r.table_name, r.row_key): r.landed_date for r in jobs.warehouse_catch_up(spark, str(tmp_path)).collect()}
+    assert added == {(r.table_name, r.row_key): r.landed_date for r in at_once.stored_keys().collect()}
+    assert set(added.values()) == {DAY1, DAY2, DAY3}
+
+    raw.where("sys_col_row_guid != 'a-2'").coalesce(1).write.mode("overwrite").parquet(zone)
+    third = jobs.incremental_warehouse(spark, str(tmp_path))
+    assert third.root == first.root
+    rebuilt = Warehouse(spark, fresh_root(spark))
+    rebuilt.build(raw.where("sys_col_row_guid != 'a-2'"))
+    assert snapshot(third) == snapshot(rebuilt)
+
+
+def test_hourly_state_has_one_row_per_hour_and_location(spark, raw):
+    wh = Warehouse(spark, fresh_root(spark))
+    wh.build(raw, runs_per_commit=1)
+    state = wh.hourly_state()
+    assert state.count() == state.select("hour", "location_id").distinct().count() > 0
+
+
+def test_full_refresh_that_stops_leaves_the_tables(spark, raw):
+    wh = Warehouse(spark, fresh_root(spark))
+    wh.build(raw)
+    before, frame = snapshot(wh), wh.table("raw_to_bronze")
+    original = wh._write
+
+    def stop_at_the_fact(name, df, key):
+        if name == "fact_weather":
+            raise RuntimeError("stopped")
+        original(name, df, key)
+
+    wh._write = stop_at_the_fact
+    with pytest.raises(RuntimeError):
+        wh.full_refresh(raw)
+    assert snapshot(Warehouse(spark, wh.root)) == before
+    wh._write = original
+    wh.full_refresh(raw)
+    assert {r.temp_c for r in wh.table("raw_to_bronze").where(f"location = 'Oslo' and time_epoch = {H}").collect()} == {7.0}
+    assert frame.count() == len(before["raw_to_bronze"])
+
+
+def test_revisions_keep_the_table_when_a_commit_stops(spark, raw):
+    load = RevisionLoad(spark, fresh_root(spark))
+    load.apply_runs(raw, [DAY1])
+    before = sorted(map(tuple, load.table().collect()), key=repr)
+    log = load._log()
+    load.apply_runs(raw, [DAY2])
+    assert sorted(map(tuple, load.table().collect()), key=repr) != before
+    load._log = lambda: log  # as if the second commit had not reached the log
+    assert sorted(map(tuple, load.table().collect()), key=repr) == before

@@ -17,7 +17,7 @@ from wxstar.operators import quality
 from wxstar.plans import checks, compaction, ingest, models, responses
 from wxstar.plans.warehouse import RevisionLoad, Warehouse
 from wxstar.schemas import LANDED_SCHEMA
-from wxstar.session import fresh_dir, is_folder, table_path, work_dir
+from wxstar.session import fresh_dir, input_state, is_folder, stored_dir, table_path, work_dir
 from wxstar.sources.raw_zone import raw_hourly, spread
 from wxstar.streaming import runners
 
@@ -26,15 +26,15 @@ from wxstar.streaming import runners
 def incremental_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The warehouse built run by run from ``raw_hourly``, brought up to date."""
     raw_path = table_path(tables_dir, "raw_hourly")
-    wh = Warehouse(spark, work_dir(spark, "warehouse", raw_path))
-    wh.build(raw_hourly(spark, tables_dir))
+    wh = Warehouse(spark, stored_dir(spark, "warehouse", raw_path))
+    wh.follow(raw_hourly(spark, tables_dir), input_state(spark, raw_path))
     return wh
 
 
 def full_refresh_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The warehouse rebuilt from the whole raw zone in one run."""
     raw_path = table_path(tables_dir, "raw_hourly")
-    wh = Warehouse(spark, work_dir(spark, "warehouse-full", raw_path))
+    wh = Warehouse(spark, stored_dir(spark, "warehouse-full", raw_path))
     wh.full_refresh(raw_hourly(spark, tables_dir))
     wh.publish_views()
     return wh
@@ -93,6 +93,12 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.row_counts()
 
 
+def warehouse_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the landed dates that are new since the last call, and list which
+    run added each stored row."""
+    return incremental_warehouse(spark, tables_dir).stored_keys()
+
+
 def warehouse_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every table and view after a full rebuild."""
     return full_refresh_warehouse(spark, tables_dir).row_counts()
@@ -288,7 +294,7 @@ def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_rule_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which catalogue rule applies to which column of the raw zone and of
     every warehouse table and view (by exact top-level column name)."""
-    wh = Warehouse(spark, work_dir(spark, "warehouse", table_path(tables_dir, "raw_hourly")))
+    wh = Warehouse(spark, stored_dir(spark, "warehouse", table_path(tables_dir, "raw_hourly")))
     columns = {"raw_hourly": raw_hourly(spark, tables_dir).columns}
     columns.update({n: df.columns for n, df in wh.tables().items()})
     columns.update({n: df.columns for n, df in wh.views().items()})

@@ -6,21 +6,24 @@ shared checkpoint folder):
 - ``raw_to_bronze``, ``bronze``, ``dim_location``, ``dim_wind_dir``,
   ``dim_condition``, ``fact_weather``: Parquet with a ``run_date`` column,
   the landed_date of the raw partition whose run inserted the row, and
-  partitioned by ``commit_key``, the first run of the commit that wrote it;
-- ``hourly_average_state``: per commit and (hour, location_id), exact sums
-  and counts of the 15 measures for the incrementally kept averages;
+  partitioned by ``commit_key``, the attempt at a commit that wrote it;
+- ``hourly_average_state``: per (hour, location_id), exact running sums and
+  counts of the 15 measures; each commit writes it anew from the last one;
 - ``_runs``: the run log, one row per applied run, written last.
 
 A run is one landed_date partition of the raw zone. A commit applies one or
 more pending runs in ascending order. The six loads of a run only ever add
 rows: raw_to_bronze is insert-only, so bronze's keyed upsert and the fact's
 high-water-mark upsert only meet new keys, and the dimensions are
-insert-only. A commit therefore writes, for each table, the partitions of
-its rows into the commit's own partition with dynamic partition overwrite,
-then appends the runs to the log. Readers see only commits in the log, so a
-commit that stopped half way is invisible, and applying its runs again
-rewrites the same partition with the same rows: a restart converges to the
-state of an uninterrupted build.
+insert-only. A commit therefore adds, for each table, a partition with its
+rows, then appends the runs to the log. Readers see only commits in the log,
+so a commit that stopped half way is invisible for good, and applying its
+runs again writes new partitions: a restart converges to the state of an
+uninterrupted build. No stored file is ever changed or removed.
+
+A rebuild from nothing works the same way: it has a higher ``build`` number
+in the log, and only the commits of the highest one count. Its log entry is
+written last, so the tables of the earlier build stay readable until then.
 
 Applying several runs in one commit gives exactly the rows of applying
 them one at a time, because each run's semantics are computed with the run
@@ -32,6 +35,7 @@ ingestion stamps loaded by all earlier runs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +57,22 @@ COMMIT = "commit_key"
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField(RUN, T.DateType()),
-    T.StructField(COMMIT, T.DateType()),
+    T.StructField(COMMIT, T.StringType()),
     T.StructField("commit_order", T.LongType()),
     T.StructField("fact_mark", T.TimestampNTZType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("stream_epoch", T.LongType()),
+    T.StructField("build", T.LongType()),
+    T.StructField("day_state", T.StringType()),
+    T.StructField("input_state", T.StringType()),
 ])
 
 
+def _commit_key(first_run: dt.date) -> str:
+    """Names one attempt at a commit, so what a stopped attempt left is never read."""
+    return f"{first_run:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+
+
 _SCHEMAS: dict[str, T.StructType] = {}
 
 
@@ -87,7 +99,7 @@ def _derive_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     fact = models.fact_rows(bronze)
     out["fact_weather"] = fact.schema
     out[STATE] = mean_state(fact, ["hour", "location_id"], AVERAGED_MEASURES).schema
-    commit = T.StructField(COMMIT, T.DateType(), True)
+    commit = T.StructField(COMMIT, T.StringType(), True)
     return {k: T.StructType([T.StructField(f.name, f.dataType, True) for f in v.fields] + [commit])
             for k, v in out.items()}
 
@@ -101,6 +113,16 @@ def _new_landed_dates(raw: DataFrame, applied: Sequence[dt.date]) -> list[dt.dat
     return sorted(found)
 
 
+def day_states(raw: DataFrame) -> dict[dt.date, str]:
+    """Per landed_date of ``raw``, a short text that changes with its rows.
+
+    A row id stands for one row's content, so only that column is read. One
+    text per landed day reaches the driver."""
+    ids = F.sum(F.pmod(F.xxhash64("sys_col_row_guid"), F.lit(1_000_003)))
+    days = raw.where(F.col("landed_date").isNotNull()).groupBy("landed_date").agg(F.count(F.lit(1)), ids)
+    return {day: f"{rows}:{total}" for day, rows, total in days.collect()}
+
+
 class Warehouse:
     """A warehouse stored under ``root``, built run by run from a raw zone."""
 
@@ -109,6 +131,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.schemas = _schemas(spark)
         self._log_cache: list | None = None
+        self._build = 0
 
     # ----------------------------------------------------------------- reading
     def path(self, name: str) -> str:
@@ -121,20 +144,22 @@ class Warehouse:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(p)
 
     def _log_rows(self) -> list:
-        """The run log on the driver: one small row per applied landed day.
-        Read once per instance and refreshed after each commit."""
+        """The current build's run log on the driver: one small row per applied
+        landed day. Read once per instance and refreshed after each commit."""
         if self._log_cache is None:
-            self._log_cache = self.run_log().orderBy("commit_order").collect()
+            rows = self.run_log().orderBy("commit_order").collect()
+            self._build = max((r["build"] for r in rows), default=0)
+            self._log_cache = [r for r in rows if r["build"] == self._build]
         return self._log_cache
 
     def applied_runs(self) -> list[dt.date]:
         """Applied runs in the order they were applied."""
         return [r[RUN] for r in self._log_rows()]
 
-    def _commits(self) -> list[dt.date]:
+    def _commits(self) -> list[str]:
         return sorted({r[COMMIT] for r in self._log_rows()})
 
-    def _stored(self, name: str, commits: Sequence[dt.date]) -> DataFrame:
+    def _stored(self, name: str, commits: Sequence[str]) -> DataFrame:
         """Rows of ``name`` written by ``commits`` (partition pruned)."""
         p = self.path(name)
         schema = self.schemas[name]
@@ -167,14 +192,28 @@ class Warehouse:
         return views
 
     def hourly_averages_from_state(self) -> DataFrame:
-        """Hourly averages folded from the stored per-commit state."""
-        keys = ["hour", "location_id"]
-        state = fold_mean_state(self.table(STATE), keys, AVERAGED_MEASURES)
+        """Hourly averages read from the stored running state."""
+        state = self.hourly_state()
         dim = self.table("dim_location").select(F.col("id").alias("location_id"), "location")
         means = means_from_state(state.join(dim, "location_id", "inner"), ["hour", "location"],
                                  AVERAGED_MEASURES)
         return means.orderBy(F.asc_nulls_last("location"), F.asc_nulls_last("hour"))
 
+    def hourly_state(self) -> DataFrame:
+        """The running state of the hourly averages: one row per hour and location."""
+        return self._stored(STATE, [r[COMMIT] for r in self._log_rows()[-1:]]).drop(COMMIT)
+
+    def stored_keys(self) -> DataFrame:
+        """Every stored row's table, key and the landed_date whose run added it."""
+        commits = self._commits()
+        keys = None
+        for name in TABLES:
+            key = "id" if name in models.DIMENSIONS else "fact_id"
+            one = self._stored(name, commits).select(
+                F.lit(name).alias("table_name"), F.col(key).alias("row_key"), F.col(RUN).alias("landed_date"))
+            keys = one if keys is None else keys.unionByName(one)
+        return keys
+
     def row_counts(self) -> DataFrame:
         """One row per table and view with its number of rows."""
         frames = dict(self.tables())
@@ -204,6 +243,30 @@ class Warehouse:
             self.apply_runs(raw, pending[i:i + step])
         return pending
 
+    def follow(self, raw: DataFrame, input_state: str, runs_per_commit: int | None = None) -> list[dt.date]:
+        """Bring the tables up to date with ``raw``, a zone that may have grown
+        or been replaced since the last call; returns the runs applied.
+
+        While ``input_state`` is that of the last commit, nothing is read. Else
+        the days already applied are compared with what they held then: if
+        they are unchanged, only new days are applied; if one differs or is
+        gone, the tables are built again from nothing.
+        """
+        log = self._log_rows()
+        if log and log[-1]["input_state"] == input_state:
+            return []
+        states = day_states(raw)
+        if any(r["day_state"] != states.get(r[RUN]) for r in log):
+            self._build += 1
+            self._log_cache = log = []
+        done = {r[RUN] for r in log}
+        pending = sorted(d for d in states if d not in done)
+        step = runs_per_commit or max(len(pending), 1)
+        for i in range(0, len(pending), step):
+            last = i + step >= len(pending)
+            self.apply_runs(raw, pending[i:i + step], states=states, input_state=input_state if last else None)
+        return pending
+
     def apply_batch(self, batch: DataFrame, epoch: int) -> list[dt.date]:
         """Apply the runs of one stream micro-batch ``epoch`` as one commit.
 
@@ -223,15 +286,17 @@ class Warehouse:
             self.apply_runs(batch, found, epoch=epoch)
         return found
 
-    def apply_runs(self, raw: DataFrame, runs: Iterable[dt.date], epoch: int | None = None) -> None:
-        """One commit: apply ``runs`` (landed_date values) in ascending order."""
+    def apply_runs(self, raw: DataFrame, runs: Iterable[dt.date], epoch: int | None = None,
+                   states: dict[dt.date, str] | None = None, input_state: str | None = None) -> None:
+        """One commit: apply ``runs`` (landed_date values) in ascending order.
+        ``states`` and ``input_state`` are logged for ``follow``."""
         log = self._log_rows()
         done = {r[RUN] for r in log}
         commits = sorted({r[COMMIT] for r in log})
         runs = sorted(r for r in set(runs) if r not in done)
         if not runs:
             return
-        key = runs[0]
+        key = _commit_key(runs[0])
         staged = models.stage_raw(raw.where(F.col("landed_date").isin(runs)))
 
         # raw_to_bronze: insert-only. Stored keys can only collide with keys of
@@ -283,87 +348,80 @@ class Warehouse:
         ).drop("__mark")
         self._write("fact_weather", models.fact_rows(entering), key)
 
-        # exact state of the hourly averages over this commit's facts
-        fact_delta = self._stored("fact_weather", [key])
-        self._write(STATE, mean_state(fact_delta, ["hour", "location_id"], AVERAGED_MEASURES), key)
+        # running state of the hourly averages: the last one plus this commit's facts
+        by = ["hour", "location_id"]
+        state = mean_state(self._stored("fact_weather", [key]), by, AVERAGED_MEASURES)
+        if commits:
+            state = fold_mean_state(self.hourly_state().unionByName(state), by, AVERAGED_MEASURES)
+        self._write(STATE, state, key)
 
         # commit: the runs become visible
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, key, len(log) + i, after[r], now, epoch) for i, r in enumerate(runs)]
+        rows = [(r, key, len(log) + i, after[r], now, epoch, self._build, (states or {}).get(r), input_state)
+                for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path(RUN_LOG))
         self._log_cache = None
 
-    def _write(self, name: str, df: DataFrame, key: dt.date) -> None:
-        """Write ``df`` as commit ``key``'s partition of ``name``, replacing
-        whatever an interrupted attempt of the same commit left there."""
+    def _write(self, name: str, df: DataFrame, key: str) -> None:
+        """Add ``df`` as commit ``key``'s partition of ``name``."""
         schema = self.schemas[name]
         out = df.withColumn(COMMIT, F.lit(key)).select(
             *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COMMIT).parquet(self.path(name)))
+        out.write.mode("append").partitionBy(COMMIT).parquet(self.path(name))
 
     def full_refresh(self, raw: DataFrame) -> None:
         """Rebuild every table from all of ``raw`` in one run, discarding state.
 
         raw_to_bronze keeps the newest version of every key, the dimensions
         every distinct value, and the fact every bronze row (no mark). The
-        tables are replaced whole; every landed_date is logged as applied,
-        so later incremental runs continue from here.
+        new tables take over when the log is written, after all of them;
+        every landed_date is logged as applied, so later incremental runs
+        continue from here.
         """
         runs = sorted(r[0] for r in raw.select("landed_date").distinct().collect() if r[0] is not None)
         if not runs:
             return
-        key = runs[-1]
+        self._log_rows()
+        last, key = runs[-1], _commit_key(runs[-1])
         staged = models.stage_raw(raw)
-        self._replace("raw_to_bronze", models.bronze_columns(models.newest_versions(staged)), key)
-        r2b = self._replaced("raw_to_bronze")
-        self._replace("bronze", models.bronze_rows(r2b), key)
-        bronze = self._replaced("bronze")
+        self._write("raw_to_bronze", models.bronze_columns(models.newest_versions(staged)), key)
+        self._write("bronze", models.bronze_rows(self._stored("raw_to_bronze", [key]).drop(COMMIT)), key)
+        bronze = self._stored("bronze", [key]).drop(COMMIT)
         for name in models.DIMENSIONS:
-            self._replace(name, models.dimension(bronze, name).withColumn(RUN, F.lit(key)), key)
-        self._replace("fact_weather", models.fact_rows(bronze), key)
-        fact = self._replaced("fact_weather")
-        self._replace(STATE, mean_state(fact, ["hour", "location_id"], AVERAGED_MEASURES), key)
+            self._write(name, models.dimension(bronze, name).withColumn(RUN, F.lit(last)), key)
+        self._write("fact_weather", models.fact_rows(bronze), key)
+        fact = self._stored("fact_weather", [key])
+        self._write(STATE, mean_state(fact, ["hour", "location_id"], AVERAGED_MEASURES), key)
         top = fact.agg(F.max("sys_col_ingestion_datetime")).first()[0]
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, key, i, top, now, None) for i, r in enumerate(runs)]
-        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        rows = [(r, key, i, top, now, None, self._build + 1, None, None) for i, r in enumerate(runs)]
+        self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path(RUN_LOG))
         self._log_cache = None
 
-    def _replace(self, name: str, df: DataFrame, key: dt.date) -> None:
-        schema = self.schemas[name]
-        out = df.withColumn(COMMIT, F.lit(key)).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out.write.mode("overwrite").partitionBy(COMMIT).parquet(self.path(name))
-
-    def _replaced(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name)).drop(COMMIT)
-
 
 class RevisionLoad:
     """raw_to_bronze loaded with keyed upserts: the newest run's version of
     each fact key replaces the stored one.
 
-    Stored under ``root`` partitioned by ``fact_day`` (UTC date of the
-    forecast hour, which a key determines), so a commit rewrites only the
-    days its rows touch: stored rows of those days whose key is not in the
-    commit, plus the commit's winners. The new content is checkpointed (cut
-    from the files it was read from) before it replaces the touched days
-    with dynamic partition overwrite. The run log is written last; applying
-    a logged run again is skipped, and re-applying an unlogged one rewrites
-    the same rows, since an upsert applied twice equals one.
+    Stored under ``root`` by ``fact_day`` (UTC date of the forecast hour,
+    which a key determines) and commit. A commit writes a new version of each
+    day its rows touch: the day's stored rows whose key is not in the commit,
+    plus the commit's winners. ``_days`` lists which days a commit wrote, and
+    the run log is written last; readers take each day's version of the last
+    logged commit. Nothing stored is changed or removed, so a stop at any
+    point leaves the table as it was, and the runs can be applied again.
     """
 
     DAY = "fact_day"
+    DAYS_SCHEMA = T.StructType([T.StructField("fact_day", T.DateType()), T.StructField(COMMIT, T.StringType())])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         base = _schemas(spark)["raw_to_bronze"]
-        self.schema = T.StructType([f for f in base.fields if f.name not in (COMMIT,)]
-                                   + [T.StructField(self.DAY, T.DateType())])
+        self.schema = T.StructType([f for f in base.fields if f.name != COMMIT] + self.DAYS_SCHEMA.fields)
 
     def _log(self) -> list:
         p = f"{self.root}/{RUN_LOG}"
@@ -372,13 +430,22 @@ class RevisionLoad:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(p).collect()
 
     def stored(self) -> DataFrame:
-        p = f"{self.root}/table"
-        if not path_exists(self.spark, p):
+        """The stored rows: each day as the last logged commit that wrote it left it."""
+        order = {r[COMMIT]: r["commit_order"] for r in self._log()}
+        if not order:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(p)
+        # one row per forecast day and commit: bounded by the calendar
+        written = self.spark.read.schema(self.DAYS_SCHEMA).parquet(f"{self.root}/_days").collect()
+        latest: dict[dt.date, str] = {}
+        for day, commit in written:
+            if commit in order and order[commit] >= order.get(latest.get(day), -1):
+                latest[day] = commit
+        current = self.spark.createDataFrame(list(latest.items()), self.DAYS_SCHEMA)
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.root}/table")
+        return rows.join(F.broadcast(current), [self.DAY, COMMIT], "left_semi").select(*self.schema.fieldNames())
 
     def table(self) -> DataFrame:
-        return self.stored().drop(self.DAY, RUN)
+        return self.stored().drop(self.DAY, COMMIT, RUN)
 
     def build(self, raw: DataFrame, runs_per_commit: int | None = None) -> None:
         pending = _new_landed_dates(raw, [r[RUN] for r in self._log()])
@@ -392,27 +459,23 @@ class RevisionLoad:
         runs = sorted(r for r in set(runs) if r not in done)
         if not runs:
             return
+        key = _commit_key(runs[0])
         staged = models.stage_raw(raw.where(F.col("landed_date").isin(runs)))
-        day = F.to_date(F.timestamp_seconds(F.col("time_epoch")))
-        winners = models.bronze_columns(models.last_loaded_versions(staged)).withColumn(self.DAY, day)
+        # rows without a forecast hour share the first day of the epoch
+        day = F.to_date(F.timestamp_seconds(F.coalesce("time_epoch", F.lit(0))))
+        content = models.bronze_columns(models.last_loaded_versions(staged)).withColumn(self.DAY, day)
         # one value per forecast day touched: bounded by the calendar
-        touched = [r[0] for r in winners.select(self.DAY).distinct().collect()]
-        exists = path_exists(self.spark, f"{self.root}/table")
-        content = winners.select(*self.schema.fieldNames())
-        if exists:
-            known = [d for d in touched if d is not None]
-            in_touched = F.col(self.DAY).isin(known)
-            if None in touched:
-                in_touched = in_touched | F.col(self.DAY).isNull()
-            kept = self.stored().where(in_touched).join(winners.select("fact_id"), "fact_id", "left_anti")
-            # the new content reads the files it replaces: cut it from them first
-            content = kept.unionByName(content).checkpoint()
+        touched = [r[0] for r in content.select(self.DAY).distinct().collect()]
+        if log:
+            kept = self.stored().where(F.col(self.DAY).isin(touched)).drop(COMMIT)
+            content = kept.join(content.select("fact_id"), "fact_id", "left_anti").unionByName(content)
         # range on (day, key): about one file per day, and a hot day spreads over tasks
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        laid_out = content.repartitionByRange(parts, self.DAY, "fact_id")
-        (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.DAY).parquet(f"{self.root}/table"))
+        laid_out = content.withColumn(COMMIT, F.lit(key)).repartitionByRange(parts, self.DAY, "fact_id")
+        laid_out.write.mode("append").partitionBy(self.DAY, COMMIT).parquet(f"{self.root}/table")
+        days = self.spark.createDataFrame([(d, key) for d in touched], self.DAYS_SCHEMA)
+        days.coalesce(1).write.mode("append").parquet(f"{self.root}/_days")
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, runs[0], len(log) + i, None, now, None) for i, r in enumerate(runs)]
+        rows = [(r, key, len(log) + i, None, now, None, 0, None, None) for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/{RUN_LOG}")

@@ -31,28 +31,39 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 # Bumped whenever the stored layout or the meaning of stored rows changes,
 # so state written by an older build is never read as current.
-STORAGE_VERSION = "3"
+STORAGE_VERSION = "4"
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Length and modification time of ``path`` (file metadata only)."""
+def input_state(spark: SparkSession, path: str) -> str:
+    """What file metadata tells of ``path``: length and modification time, and
+    for a folder also its number of files and what lies right under it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return "absent"
     status = fs.getFileStatus(hpath)
-    return f"{status.getLen()}:{status.getModificationTime()}"
+    if not status.isDirectory():
+        return f"{status.getLen()}:{status.getModificationTime()}"
+    total = fs.getContentSummary(hpath)
+    newest = max(s.getModificationTime() for s in [status, *fs.listStatus(hpath)])
+    return f"{total.getLength()}:{total.getFileCount()}:{newest}"
+
+
+def stored_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the checkpoint folder that keeps ``purpose`` for the
+    table at ``source``, whatever the table holds at the moment."""
+    tag = hashlib.sha1(f"{STORAGE_VERSION}\x00{source}".encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/wxstar/{purpose}/{tag}"
 
 
 def work_dir(spark: SparkSession, purpose: str, *inputs: str) -> str:
     """A folder under the checkpoint folder for ``purpose`` on ``inputs``.
 
-    The same inputs, unchanged, map to the same folder, so an incremental
-    warehouse built once is found again and only pending runs are applied;
-    a rewritten input file or a new storage version gets a new folder.
+    The same inputs, unchanged, map to the same folder, so what was stored
+    is found again; a changed input or a new storage version gets a new one.
     """
-    parts = [STORAGE_VERSION] + [f"{p}|{_fingerprint(spark, p)}" for p in inputs]
+    parts = [STORAGE_VERSION] + [f"{p}|{input_state(spark, p)}" for p in inputs]
     tag = hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/wxstar/{purpose}/{tag}"
 
