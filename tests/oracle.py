@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["raw_hourly", "api_responses", "fetch_configs", "check_rules"]
+TABLES = ["raw_hourly", "api_responses", "fetch_configs", "check_rules", "landing_log"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

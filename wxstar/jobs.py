@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxstar.operators import quality
-from wxstar.plans import checks, compaction, ingest, models, responses
+from wxstar.plans import audits, checks, compaction, ingest, models, responses, summaries
 from wxstar.plans.warehouse import RevisionLoad, Warehouse
 from wxstar.schemas import LANDED_SCHEMA
 from wxstar.session import fresh_dir, input_state, is_folder, stored_dir, table_path, work_dir
@@ -163,6 +163,34 @@ def version_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.version_ranking(raw_hourly(spark, tables_dir))
 
 
+def location_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place's forecast per local calendar day."""
+    t = incremental_warehouse(spark, tables_dir).tables()
+    return summaries.location_daily_summary(t["fact_weather"], t["dim_location"])
+
+
+def rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place's unbroken spells of forecast rain."""
+    t = incremental_warehouse(spark, tables_dir).tables()
+    return summaries.rain_spells(t["fact_weather"], t["dim_location"])
+
+
+def forecast_accuracy_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far temperature forecasts were from later observations, by lead time."""
+    return summaries.forecast_accuracy_by_lead(raw_hourly(spark, tables_dir), current_conditions(spark, tables_dir))
+
+
+def landing_unit_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that more than one landing unit landed."""
+    return audits.landing_unit_overlap(spark.read.parquet(table_path(tables_dir, "landing_log")))
+
+
+def sent_request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent requests that differ from what was to be fetched, or hold an access key."""
+    attempts = spark.read.parquet(table_path(tables_dir, "fetch_attempts"))
+    return audits.sent_request_audit(attempts, spark.read.parquet(table_path(tables_dir, "api_responses")))
+
+
 # ------------------------------------------------------------------ API replies
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API replies, spread over the cores: parsing bodies is the heavy part."""
