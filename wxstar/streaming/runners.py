@@ -3,8 +3,7 @@
 Both read files as a stream, hand each micro-batch to the same code the
 batch jobs use, and keep progress in a checkpoint folder. ``foreachBatch``
 delivers a micro-batch at least once; each handler is idempotent (the
-warehouse skips epochs already in its run log, landing overwrites its own
-unit's partitions), so a replay after a restart changes nothing.
+warehouse skips epochs already in its run log, landing skips finished units), so a replay after a restart changes nothing.
 """
 
 from __future__ import annotations
