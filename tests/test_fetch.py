@@ -8,6 +8,8 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
+import pytest
+
 from wxstar.plans import ingest
 from wxstar.sources.http import FileTransport, HttpsTransport, fetch, reply_name
 
@@ -48,3 +50,17 @@ def test_fetch_with_recorded_replies(spark, tmp_path):
     assert rows[1].http_status == 200 and rows[1].body == '{"ok": true}' and rows[1].error_text is None
     assert rows[2].http_status is None and rows[2].body is None and rows[2].error_text
     assert all("key=" not in r.url for r in rows.values())
+
+
+def test_a_strict_run_lands_nothing_if_a_reply_fails(spark, tmp_path):
+    configs = spark.createDataFrame(
+        [(1, "Oslo", "forecast", True, '["hour"]', "data"), (2, "Bergen", "forecast", True, '["hour"]', "data")],
+        "config_id bigint, location string, request_type string, enabled boolean, record_path string, save_dir string")
+    oslo = ingest.request_urls(configs).where("config_id = 1").first().url
+    # made-up reply body for the test; the other request has no reply
+    (tmp_path / reply_name(oslo)).write_text('{"hour": [{"time_epoch": 1}]}', encoding="utf-8")
+    zone, folders = f"{tmp_path}/zone", (FileTransport(str(tmp_path)), f"{tmp_path}/replies")
+    with pytest.raises(RuntimeError, match="config 2 .*transport_error"):
+        ingest.ingestion_run(spark, configs, *folders, zone, "b1", strict=True)
+    assert ingest.read_landed(spark, zone).isEmpty()
+    assert ingest.ingestion_run(spark, configs, *folders, zone, "b1").count() == 1
