@@ -63,4 +63,10 @@ def test_a_strict_run_lands_nothing_if_a_reply_fails(spark, tmp_path):
     with pytest.raises(RuntimeError, match="config 2 .*transport_error"):
         ingest.ingestion_run(spark, configs, *folders, zone, "b1", strict=True)
     assert ingest.read_landed(spark, zone).isEmpty()
-    assert ingest.ingestion_run(spark, configs, *folders, zone, "b1").count() == 1
+    landed = ingest.ingestion_run(spark, configs, *folders, zone, "b1")
+    assert landed.count() == 1
+    # The stored replies count from now on: what the source says later changes nothing.
+    (tmp_path / reply_name(oslo)).write_text("{}", encoding="utf-8")
+    again = ingest.fetch_replies(spark, configs, *folders, "b1")
+    assert sorted(r.http_status or 0 for r in again.collect()) == [0, 200]
+    assert again.where("body like '%time_epoch%'").count() == 1

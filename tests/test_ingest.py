@@ -206,3 +206,78 @@ def test_stream_lands_a_table_of_several_files_like_one(spark, tmp_path):
     assert streamed.count() > 0
     assert streamed.exceptAll(jobs.ingest_raw_hourly(spark, source).select(*columns)).isEmpty()
     assert jobs.ingest_raw_hourly(spark, source).select(*columns).exceptAll(streamed).isEmpty()
+
+
+def _breaks_off(doc, steps):
+    """Brute-force reading of where a strict run ends."""
+    for step in steps:
+        if isinstance(doc, dict):
+            if not isinstance(step, str) or step not in doc:
+                return False
+            doc = doc[step]
+        elif isinstance(doc, list):
+            if not isinstance(step, int) or not -len(doc) <= step < len(doc):
+                return True
+            doc = doc[step]
+        else:
+            return doc is not None
+    return doc is not None and not isinstance(doc, (dict, list))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_strict_runs_match_brute_force(spark, scale):
+    tables = data_dir(scale)
+    replies = pd.read_parquet(f"{tables}/api_responses.parquet").sort_values(["requested_at", "response_id"])
+    paths = pd.read_parquet(f"{tables}/fetch_configs.parquet").set_index("config_id")["record_path"].to_dict()
+    reasons, _ = expected_outcomes(scale)
+    ended, want = set(), Counter()
+    for r in replies.itertuples(index=False):
+        reason = reasons.get(r.response_id)
+        if r.batch_guid in ended:
+            outcome = "not_reached"
+        elif reason is None:
+            outcome = "landed"
+        elif reason in ("transport_error", "http_error", "invalid_json", "no_record_path") or _breaks_off(
+                json.loads(r.body), json.loads(paths[r.config_id])):
+            outcome = "failed"
+            ended.add(r.batch_guid)
+        else:
+            outcome = "empty"
+        want[r.response_id, r.batch_guid, outcome, outcome == "landed"] += 1
+    report = jobs.strict_ingestion_runs(spark, tables)
+    assert Counter((r.response_id, r.batch_guid, r.outcome, r.landed_rows > 0) for r in report.collect()) == want
+    again = jobs.strict_ingestion_runs(spark, tables)
+    assert sorted(again.collect(), key=str) == sorted(report.collect(), key=str)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_replies_to_warehouse_match_brute_force(spark, scale):
+    tables = data_dir(scale)
+    replies = pd.read_parquet(f"{tables}/api_responses.parquet")
+    paths = pd.read_parquet(f"{tables}/fetch_configs.parquet").set_index("config_id")["record_path"].to_dict()
+    reasons, _ = expected_outcomes(scale)
+    best = {}
+    for r in replies.itertuples(index=False):
+        if r.response_id in reasons:
+            continue
+        value, _ = walk(json.loads(r.body), json.loads(paths[r.config_id]))
+        for i, e in enumerate(value):
+            rank = (-r.requested_at.toordinal(), r.requested_at, r.response_id, i)
+            key = (e["time_epoch"], r.location)
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, e)
+    groups = {}
+    for (_, location), (_, e) in best.items():
+        stamp = pd.to_datetime(e.get("time"), format="%Y-%m-%d %H:%M", errors="coerce")
+        place = None if location is None else location.strip().lower()
+        groups.setdefault((None if pd.isna(stamp) else stamp.hour, place), []).append(e)
+
+    def mean(rows, name, kinds):
+        values = [e[name] for e in rows if _kind(e.get(name)) in kinds]
+        return pytest.approx(sum(values) / len(values)) if values else None
+
+    want = {k: (len(v), mean(v, "temp_c", ("integer", "number")), mean(v, "humidity", ("integer",))) for k, v in groups.items()}
+    rows = jobs.responses_to_warehouse(spark, tables).collect()
+    assert len(rows) == len(want)
+    assert {(r.hour, r.location): (r.facts, r.temp_c, r.humidity) for r in rows} == want
+    assert sorted(jobs.responses_to_warehouse(spark, tables).collect(), key=str) == sorted(rows, key=str)

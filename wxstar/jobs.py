@@ -269,6 +269,24 @@ def ingest_raw_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select(*LANDED_SCHEMA.fieldNames())
 
 
+def strict_ingestion_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every response if the first failure ends its scheduler run."""
+    zone = work_dir(spark, "landing-strict", table_path(tables_dir, "api_responses"), table_path(tables_dir, "fetch_configs"))
+    return ingest.strict_runs(spark, _responses(spark, tables_dir), _configs(spark, tables_dir), zone)
+
+
+def responses_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the API replies, load a warehouse from what was landed, and read
+    the daily cycle per location with the number of facts behind it."""
+    inputs = [table_path(tables_dir, name) for name in ("api_responses", "fetch_configs")]
+    root = work_dir(spark, "replies-to-warehouse", *inputs)
+    landed = ingest.land(spark, _responses(spark, tables_dir), _configs(spark, tables_dir), f"{root}/zone", "batch")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    wh.build(ingest.as_raw_zone(landed))
+    wh.publish_views()
+    return models.hourly_cycle(wh.table("fact_weather"), wh.table("dim_location"))
+
+
 # ------------------------------------------------------------------ checks
 def _rules(spark: SparkSession, tables_dir: str) -> list:
     return quality.load_rules(spark.read.parquet(table_path(tables_dir, "check_rules")))
@@ -323,11 +341,9 @@ def check_rule_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which catalogue rule applies to which column of the raw zone and of
     every warehouse table and view (by exact top-level column name)."""
     wh = Warehouse(spark, stored_dir(spark, "warehouse", table_path(tables_dir, "raw_hourly")))
-    columns = {"raw_hourly": raw_hourly(spark, tables_dir).columns}
-    columns.update({n: df.columns for n, df in wh.tables().items()})
-    columns.update({n: df.columns for n, df in wh.views().items()})
-    rows = checks.rule_bindings(_rules(spark, tables_dir), columns)
-    return spark.createDataFrame(rows, "table_name string, column_name string, rule_id bigint, rule_kind string")
+    stored = spark.read.parquet(table_path(tables_dir, "raw_hourly"))
+    catalogue = spark.read.parquet(table_path(tables_dir, "check_rules"))
+    return checks.rule_bindings(catalogue, {"raw_hourly": stored, **wh.tables(), **wh.views()})
 
 
 def late_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

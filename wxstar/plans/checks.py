@@ -21,7 +21,7 @@ def run_suite(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Seque
     """Run every bound rule on every table, store the offending rows under
     ``audit_dir/{table}/rule_id={id}`` and report failures per table and rule.
 
-    Each table's row-level rules share one scan; the offenders are written
+    ``audit_dir`` is a new folder. Each table's row-level rules share one scan; the offenders are written
     once and counted from what was written. Source tables are only read.
     ``keep`` limits the stored columns of a table (all columns by default).
     """
@@ -33,7 +33,7 @@ def run_suite(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Seque
             continue
         offs = Q.offenders(df, bound, parents=tables, keep=keep.get(name))
         path = f"{audit_dir}/{name}"
-        offs.write.mode("overwrite").partitionBy("rule_id").parquet(path)
+        offs.write.partitionBy("rule_id").parquet(path)
         schema = T.StructType([f for f in offs.schema.fields if f.name != "rule_id"]
                               + [T.StructField("rule_id", T.LongType())])
         stored = spark.read.schema(schema).parquet(path)
@@ -52,14 +52,14 @@ def read_audit(spark: SparkSession, audit_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{audit_dir}/{table}")
 
 
-def rule_bindings(rules: Sequence[Q.Rule], table_columns: Mapping[str, Sequence[str]]) -> list[tuple]:
-    """(table_name, column_name, rule_id, rule_kind) for every rule whose
-    column is a top-level column of the table."""
-    out = []
-    for table, cols in table_columns.items():
-        for r in Q.bind(rules, cols):
-            out.append((table, r.column_name, r.rule_id, r.rule_kind))
-    return out
+def rule_bindings(catalogue: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and rule of the catalogue whose column is a
+    top-level column of the table."""
+    # one row per column: bounded by the tables' schemas
+    columns = catalogue.sparkSession.createDataFrame(
+        [(name, column) for name, df in tables.items() for column in df.columns], "table_name string, column_name string")
+    return catalogue.join(F.broadcast(columns), "column_name").select(
+        "table_name", "column_name", F.col("rule_id").cast("bigint").alias("rule_id"), "rule_kind")
 
 
 def unaccepted_values(raw: DataFrame, rules: Sequence[Q.Rule]) -> DataFrame:

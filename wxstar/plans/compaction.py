@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import uuid
 
@@ -20,6 +21,9 @@ def input_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+VERSIONS_SCHEMA = "version string, made_at string"
+
+
 def compact(spark: SparkSession, raw: DataFrame, target: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> str:
     """Write ``raw`` under a new version folder of ``target``, partitioned by
     landed_date, in files of about ``target_bytes``; return that folder.
@@ -30,7 +34,7 @@ def compact(spark: SparkSession, raw: DataFrame, target: str, target_bytes: int
     ``target_bytes`` or less, and a landed_date holding a third of the zone
     spreads over many tasks instead of one. No row is changed, dropped or
     deduplicated. The new version
-    becomes current (``_CURRENT`` names it) only after all its files are
+    becomes current (``_VERSIONS`` lists it last) only after all its files are
     written, so readers never see a half-written zone; earlier versions are
     left in place for their readers.
     """
@@ -40,17 +44,18 @@ def compact(spark: SparkSession, raw: DataFrame, target: str, target_bytes: int
     laid_out = raw.select(*RAW_ZONE_SCHEMA.fieldNames()).repartitionByRange(
         parts, "landed_date", "sys_col_row_guid")
     laid_out.write.partitionBy("landed_date").parquet(version)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(
-        f"{target.rstrip('/')}/_CURRENT")
+    made_at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+    spark.createDataFrame([(version, made_at)], VERSIONS_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{target.rstrip('/')}/_VERSIONS")
     return version
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
     """The folder of the current compacted version, if any."""
-    p = f"{target.rstrip('/')}/_CURRENT"
+    p = f"{target.rstrip('/')}/_VERSIONS"
     if not path_exists(spark, p):
         return None
-    return spark.read.json(p).first()["version"]
+    return spark.read.schema(VERSIONS_SCHEMA).json(p).agg(F.max_by("version", "made_at")).first()[0]
 
 
 def read_compacted(spark: SparkSession, version: str) -> DataFrame:

@@ -136,6 +136,14 @@ def hourly_averages(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     return _calendar_averages(fact, dim_location, "hour")
 
 
+def hourly_cycle(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """The hourly averages with the number of facts behind each row."""
+    counts = fact.groupBy("hour", "location_id").agg(
+        F.count(F.lit(1)).alias("facts"), *[F.avg(m).alias(m) for m in AVERAGED_MEASURES])
+    named = counts.join(dim_location.select(F.col("id").alias("location_id"), "location"), "location_id", "inner")
+    return named.select("hour", "location", "facts", *AVERAGED_MEASURES)
+
+
 def monthly_averages(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Seasonal cycle: mean of the 15 measures by local month and location.
 
