@@ -173,6 +173,16 @@ def test_fingerprints_estimate_weighted_similarity(spark, empty):
     assert sorted((r.doc_id, r.next) for r in fingerprints.link_next(keys).collect()) == [(1, 5), (5, 9), (9, 30), (30, 1)]
 
 
+def test_fingerprints_hold_where_one_word_has_most_of_the_weight(spark):
+    rows = []
+    for i in range(40):
+        a, b = (" ".join(["common"] * 1000 + [f"{side}{i}x{j}" for j in range(100)]) for side in "ab")
+        rows.append((i, a, b))
+    prints = fingerprints.fingerprint(spark.createDataFrame(rows, "doc_id long, a string, b string"), {"a": "x", "b": "y"})
+    near = [r.near for r in prints.select(fingerprints.likeness(F.col("x"), F.col("y")).alias("near")).collect()]
+    assert len(near) == 40 and abs(np.mean(near) - 1000 / 1200) < 0.04
+
+
 def test_top_k_equals_a_full_search(spark):
     draw = np.random.default_rng(5)
     rows = [(int(i), draw.normal(size=8).round(1).tolist()) for i in range(500)]

@@ -1,11 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by their counts. Words are dealt into a few
-bins by their hash; in each bin, gamma-distributed numbers that depend on the
-word alone pick one word at one weight level, several times over. Two texts
-pick the same with a probability equal to the generalised Jaccard similarity
-of what they have there: the sum of the smaller over the sum of the larger
-weights. All of it is DataFrame work.
+A text is a set of words weighted by their counts. For each sample,
+gamma-distributed numbers that depend on the word alone pick one of all its
+words at one weight level. Two texts pick the same with a probability equal to
+their generalised Jaccard similarity: the sum of the smaller over the sum of
+the larger weights. All of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -15,13 +14,13 @@ from pyspark.sql import functions as F
 
 from wxstar.session import checkpoint_dir
 
-#: Bins of a fingerprint, and samples drawn in each.
-BINS, DRAWS = 16, 4
+#: Samples of a fingerprint.
+DRAWS = 64
 _LOW = 0xFFFFFFFF
 
 
 def _sample(word: Column, weight: Column, draw: int) -> Column:
-    """Rank of a word in its bin (high bits; the least is picked) and what picking it means (low bits)."""
+    """Rank of a word in its text (high bits; the least is picked) and what picking it means (low bits)."""
 
     def uniforms(seed: int) -> tuple[Column, Column]:
         bits = F.xxhash64(word, F.lit(3 * draw + seed))
@@ -40,8 +39,8 @@ def fingerprint(docs: DataFrame, texts: dict[str, str], key: str = "doc_id") ->
     """One row per ``key`` with the fingerprints of its text columns.
 
     ``texts`` maps text columns to the columns that hold their fingerprints:
-    arrays of place * 2**32 + sample, DRAWS for each bin with a word, by place. A
-    null or empty text has an empty array. Rows of equal key count as one
+    arrays of place * 2**32 + sample, DRAWS of them, by place. A null text or
+    one without words has an empty array. Rows of equal key count as one
     text. If the rows are partitioned by key already, nothing is shuffled.
     """
     kinds = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("body")) for i, c in enumerate(texts)))
@@ -52,23 +51,20 @@ def fingerprint(docs: DataFrame, texts: dict[str, str], key: str = "doc_id") ->
     )
     counts = words.groupBy(key, "kind", "word").agg(F.count("*").alias("weight"))
     picked = F.col("word").isNotNull()
-    bins = counts.withColumn("bin", F.pmod("word", F.lit(BINS)))
-    picks = bins.groupBy(key, "kind", "bin").agg(
+    picks = counts.groupBy(key, "kind").agg(
         *(F.min(F.when(picked, _sample(F.col("word"), F.col("weight"), draw))).alias(f"pick{draw}") for draw in range(DRAWS))
     )
-    samples = F.array(
-        *(F.shiftleft(F.col("bin") * DRAWS + draw, 32).bitwiseOR(F.col(f"pick{draw}").bitwiseAND(F.lit(_LOW))) for draw in range(DRAWS))
-    )
-    filled = F.col("bin").isNotNull()
+    samples = F.array(*(F.lit(draw << 32).bitwiseOR(F.col(f"pick{draw}").bitwiseAND(F.lit(_LOW))) for draw in range(DRAWS)))
+    filled = F.col("pick0").isNotNull()
     return picks.groupBy(key).agg(
-        *(F.sort_array(F.flatten(F.collect_list(F.when(filled & (F.col("kind") == i), samples)))).alias(name) for i, name in enumerate(texts.values()))
+        *(F.flatten(F.collect_list(F.when(filled & (F.col("kind") == i), samples))).alias(name) for i, name in enumerate(texts.values()))
     )
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Estimated generalised Jaccard similarity of two fingerprints; 1 for two empty ones."""
-    used = F.array_union(*(F.transform(x, lambda v: F.shiftright(v, 32)) for x in (left, right)))
-    return F.when(F.size(used) > 0, F.size(F.array_intersect(left, right)) / F.size(used)).otherwise(1.0)
+    used = F.greatest(F.size(left), F.size(right))
+    return F.when(used > 0, F.size(F.array_intersect(left, right)) / used).otherwise(1.0)
 
 
 def as_text(value: Column) -> Column:
