@@ -12,6 +12,7 @@ import uuid
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from wxstar import jobs
@@ -264,6 +265,18 @@ def test_new_days_are_added_and_a_replaced_zone_is_built_again(spark, raw, tmp_p
     assert snapshot(third) == snapshot(rebuilt)
 
 
+def test_a_value_corrected_under_its_old_row_id_is_taken_up(spark, raw, tmp_path):
+    zone = f"{tmp_path}/raw_hourly.parquet"
+    raw.coalesce(1).write.parquet(zone)
+    jobs.incremental_warehouse(spark, str(tmp_path))
+    one = F.col("sys_col_row_guid") == "a-2"
+    corrected = raw.withColumn("temp_c", F.when(one, F.lit(-40.5)).otherwise(F.col("temp_c")))
+    corrected.coalesce(1).write.mode("overwrite").parquet(zone)
+    rebuilt = Warehouse(spark, fresh_root(spark))
+    rebuilt.build(corrected)
+    assert snapshot(jobs.incremental_warehouse(spark, str(tmp_path))) == snapshot(rebuilt)
+
+
 def test_hourly_state_has_one_row_per_hour_and_location(spark, raw):
     wh = Warehouse(spark, fresh_root(spark))
     wh.build(raw, runs_per_commit=1)

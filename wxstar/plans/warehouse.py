@@ -116,11 +116,14 @@ def _new_landed_dates(raw: DataFrame, applied: Sequence[dt.date]) -> list[dt.dat
 def day_states(raw: DataFrame) -> dict[dt.date, str]:
     """Per landed_date of ``raw``, a short text that changes with its rows.
 
-    A row id stands for one row's content, so only that column is read. One
-    text per landed day reaches the driver."""
-    ids = F.sum(F.pmod(F.xxhash64("sys_col_row_guid"), F.lit(1_000_003)))
-    days = raw.where(F.col("landed_date").isNotNull()).groupBy("landed_date").agg(F.count(F.lit(1)), ids)
-    return {day: f"{rows}:{total}" for day, rows, total in days.collect()}
+    Every column counts, since a row can be corrected under the id it had.
+    Hashes pass over nulls, so where those are is hashed too. One text per
+    landed day reaches the driver."""
+    content = F.xxhash64(*raw.columns, *(F.col(c).isNull() for c in raw.columns))
+    hashed = raw.where(F.col("landed_date").isNotNull()).select("landed_date", content.alias("content"))
+    high, low = F.shiftrightunsigned("content", 32), F.col("content").bitwiseAND(F.lit(0xFFFFFFFF))
+    days = hashed.groupBy("landed_date").agg(F.count(F.lit(1)), F.sum(high), F.sum(low))
+    return {day: ":".join(map(str, state)) for day, *state in days.collect()}
 
 
 class Warehouse:
