@@ -9,6 +9,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wxstar import jobs
@@ -191,7 +192,7 @@ def test_landing_stores_its_quarantine(spark):
 
     tables = data_dir("odd")
     jobs.ingest_raw_hourly(spark, tables)
-    zone = work_dir(spark, "landing", table_path(tables, "api_responses"))
+    zone = work_dir(spark, "landing", table_path(tables, "api_responses"), table_path(tables, "fetch_configs"))
     stored = {r.response_id: r.reason for r in ingest.read_quarantine(spark, zone).collect()}
     listed = {r.response_id: r.reason for r in jobs.quarantine_rejected_responses(spark, tables).collect()}
     assert stored == listed and stored
@@ -208,6 +209,19 @@ def test_stream_lands_a_table_of_several_files_like_one(spark, tmp_path):
     assert jobs.ingest_raw_hourly(spark, source).select(*columns).exceptAll(streamed).isEmpty()
 
 
+def test_corrected_configs_land_the_replies_again(spark, tmp_path):
+    source = data_dir("sf0.001")
+    configs = spark.read.parquet(f"{source}/fetch_configs.parquet")
+    spark.read.parquet(f"{source}/api_responses.parquet").coalesce(1).write.parquet(f"{tmp_path}/api_responses.parquet")
+    without_path = configs.withColumn("record_path", F.lit(None).cast(configs.schema["record_path"].dataType))
+    without_path.coalesce(1).write.parquet(f"{tmp_path}/fetch_configs.parquet")
+    land = [jobs.ingest_raw_hourly, jobs.ingest_raw_hourly_stream]
+    assert [job(spark, str(tmp_path)).count() for job in land] == [0, 0]
+    configs.coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/fetch_configs.parquet")
+    rows = jobs.ingest_raw_hourly(spark, source).count()
+    assert rows > 0 and [job(spark, str(tmp_path)).count() for job in land] == [rows, rows]
+
+
 def _breaks_off(doc, steps):
     """Brute-force reading of where a strict run ends."""
     for step in steps:

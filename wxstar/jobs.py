@@ -264,7 +264,7 @@ def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_raw_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the hourly records of every successful response and return the
     stored rows (row ids as stored)."""
-    zone = work_dir(spark, "landing", table_path(tables_dir, "api_responses"))
+    zone = work_dir(spark, "landing", table_path(tables_dir, "api_responses"), table_path(tables_dir, "fetch_configs"))
     landed = ingest.land(spark, _responses(spark, tables_dir), _configs(spark, tables_dir), zone, "batch")
     return landed.select(*LANDED_SCHEMA.fieldNames())
 
@@ -418,7 +418,7 @@ def warehouse_stream_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_raw_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly rows landed from the API replies read as a file stream."""
     path = table_path(tables_dir, "api_responses")
-    zone = work_dir(spark, "landing-stream", path)
+    zone = work_dir(spark, "landing-stream", path, table_path(tables_dir, "fetch_configs"))
     schema = spark.read.parquet(path).schema
     # A file stream reads folders: the table's own, or the one its single file is in.
     folder, glob = (path, None) if is_folder(spark, path) else (tables_dir, "api_responses.parquet")
