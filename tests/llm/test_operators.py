@@ -153,6 +153,27 @@ def test_secrets_are_scanned_once_per_rule_version(spark, empty):
     assert secrets.find_secrets(empty, fresh_dir(spark, "ledger-test")).count() == 0
 
 
+def test_no_key_body_is_left_after_redaction(spark):
+    # made-up keys
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("ABCxyz019+/", k=64)) for _ in range(3)] + ["Qz7+ab=="]
+    body = "\n".join(lines)
+    keys = {
+        1: f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{body}\n-----END RSA PRIVATE KEY-----",
+        2: f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1 - test\n\n{body}\n=aB3d\n-----END PGP PRIVATE KEY BLOCK-----",
+        3: "-----BEGIN PRIVATE KEY-----\\n" + body.replace("\n", "\\n") + "\\n-----END PRIVATE KEY-----",
+        4: f"-----BEGIN EC PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\n\n{body}",
+        5: "-----BEGIN PRIVATE KEY-----",
+    }
+    rows = [(i, f"before {key}\nand more - text") for i, key in keys.items()]
+    rows += [(6, f"before {keys[4]}\n{keys[1]}\nand more - text"), (7, "-----BEGIN PRIVATE KEY-----\n" + "a-b " * 50000)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), fresh_dir(spark, "ledger-test"))
+    clean = texts(found.select("doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("text")))
+    assert {clean[i] for i in keys} == {"before [secret]\nand more - text"}
+    assert clean[6] == "before [secret]\n[secret]\nand more - text"
+    assert clean[7] == "[secret]\n" + "a-b " * 50000
+
+
 def test_fingerprints_estimate_weighted_similarity(spark, empty):
     draw = random.Random(4)
     rows = []

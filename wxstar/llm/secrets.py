@@ -29,12 +29,22 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: What stands between the pieces of a key, also in source code and quoted mail.
+_GAP = r"""(?:\\[nrt]|[\s"'+,>#*|\\])"""
+#: A private key from its first line through its last one. Without a last line, it goes
+#: on through its headers and lines of base64, of which the last two can be short.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:(?:{_GAP}++[A-Za-z][A-Za-z0-9-]*+:\x20[^\r\n\\]*+)*+(?:{_GAP}++[A-Za-z0-9+/=]{{16,}}+)++)?+"
+    rf"(?:{_GAP}++[A-Za-z0-9+/=]{{1,15}}+(?=[\r\n\\\"']|\z)){{0,2}}+)"
+)
 #: Assignments to names such as password, cloud access keys, long hex strings, private keys.
 RULES = [
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, _PRIVATE_KEY),
 ]
 _SPANS = "array<struct<start:int,rule:int,end:int,kind:string,version:int>>"
 
