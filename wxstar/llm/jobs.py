@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxstar.llm import bpe, classes, fingerprints, language, mixing, near, near_vectors, repeats, secrets, sharding, topk
+from wxstar.llm import bpe, classes, divergence, fingerprints, language, mixing, near, near_vectors, repeats, secrets, sharding, topk
 from wxstar.session import fresh_dir, table_path
 
 #: Rank file in the folder of tokenizers that TOKENIZER_DIR names.
@@ -157,3 +157,8 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the vectors of a label that lie within a cosine of 0.98."""
     return near_vectors.group_near_vectors(_read(spark, sf_dir, "embeddings"), least_cosine=0.98)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's words lie from those of the others in its language, and which terms it overuses."""
+    return divergence.audit_sources(_read(spark, sf_dir), least_texts=30, smoothing=5, top_terms=50)

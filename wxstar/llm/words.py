@@ -7,7 +7,7 @@ a few megabytes of text at a time, and never build a Python string per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ import pyarrow as pa
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 #: Bytes of text handled at once; a longer text is handled alone.
 CHUNK_BYTES = 2 << 20
 # Odd, and 3 modulo 4, so that moved letters change almost every bit.
@@ -81,11 +83,11 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def find_words(column: pa.Array) -> Words:
-    """The words of every text of a string column."""
+def find_words(column: pa.Array, belongs: Callable[[np.ndarray], np.ndarray] = lambda data: ~WHITE[data]) -> Words:
+    """The words of every text of a string column: runs of bytes for which ``belongs`` holds."""
     data, bounds = raw_bytes(column)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE[data]
+    inside[1:-1] = belongs(data)
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     cuts = bounds[1:-1]
@@ -96,6 +98,15 @@ def find_words(column: pa.Array) -> Words:
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, bounds))
 
 
+def spell_words(words: Words) -> pa.DictionaryArray:
+    """The words as text, A-Z taken as a-z; equal ones share an entry of the dictionary."""
+    data, starts, ends, _ = words
+    offsets = np.append(0, np.cumsum(ends - starts))
+    letters = _LOWER[data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    return pa.LargeStringArray.from_buffers(len(starts), *buffers[1:]).cast(pa.string()).dictionary_encode()
+
+
 def hash_words(words: Words, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each word; ``lower`` takes A-Z as a-z first."""
     data, starts, ends, _ = words
