@@ -16,11 +16,17 @@ from wxstar.session import checkpoint_dir
 
 #: Samples of a fingerprint.
 DRAWS = 64
-_LOW = 0xFFFFFFFF
+#: Samples drawn in one pass over a row. More make the generated code too long for Java to compile.
+TOGETHER = 16
+_LOW, _SAMPLE = 0xFFFFFFFF, 0x7FFFFFFF
 
 
 def _sample(word: Column, weight: Column, draw: int) -> Column:
-    """Rank of a word in its text (high bits; the least is picked) and what picking it means (low bits)."""
+    """Rank of a word in its text (high bits; the least is picked) and what picking it means (low bits).
+
+    It is null for a null weight. No condition is needed for that, which would
+    keep Spark from working out the terms that the formula repeats only once.
+    """
 
     def uniforms(seed: int) -> tuple[Column, Column]:
         bits = F.xxhash64(word, F.lit(3 * draw + seed))
@@ -31,7 +37,7 @@ def _sample(word: Column, weight: Column, draw: int) -> Column:
     scale = -F.log(a * b)  # gamma with shape 2
     level = F.floor(F.log(weight) / scale + shift)
     rank = F.log(-F.log(c * d)) - scale * (level - shift) - scale
-    place = F.least(F.greatest((rank + 64) * 2.0**24, F.lit(0.0)), F.lit(2.0**31 - 1)).cast("long")
+    place = ((rank + 128) * 2.0**23).cast("long")  # ranks lie between -120 and 5
     return F.shiftleft(place, 32).bitwiseOR(F.xxhash64(word, level).bitwiseAND(F.lit(_LOW)))
 
 
@@ -39,8 +45,8 @@ def fingerprint(docs: DataFrame, texts: dict[str, str], key: str = "doc_id") ->
     """One row per ``key`` with the fingerprints of its text columns.
 
     ``texts`` maps text columns to the columns that hold their fingerprints:
-    arrays of place * 2**32 + sample, DRAWS of them, by place. A null text or
-    one without words has an empty array. Rows of equal key count as one
+    arrays of DRAWS whole numbers, one for each sample. A null text or one
+    without words has an empty array. Rows of equal key count as one
     text. If the rows are partitioned by key already, nothing is shuffled.
     """
     kinds = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("body")) for i, c in enumerate(texts)))
@@ -50,26 +56,30 @@ def fingerprint(docs: DataFrame, texts: dict[str, str], key: str = "doc_id") ->
         .select(key, "kind", F.when(F.col("word") != "", F.xxhash64("word")).alias("word"))
     )
     counts = words.groupBy(key, "kind", "word").agg(F.count("*").alias("weight"))
-    picked = F.col("word").isNotNull()
-    picks = counts.groupBy(key, "kind").agg(
-        *(F.min(F.when(picked, _sample(F.col("word"), F.col("weight"), draw))).alias(f"pick{draw}") for draw in range(DRAWS))
+    word, first = F.col("word"), F.col("first")
+    passes = counts.select(key, "kind", word, F.when(word.isNotNull(), F.col("weight")).alias("weight"), F.explode(F.array(*map(F.lit, range(0, DRAWS, TOGETHER)))).alias("first"))
+    picks = passes.select(key, "kind", "first", F.xxhash64(word, first).alias("word"), "weight").groupBy(key, "kind", "first").agg(
+        *(F.min(_sample(word, F.col("weight"), i)).alias(f"pick{i}") for i in range(TOGETHER))
     )
-    samples = F.array(*(F.lit(draw << 32).bitwiseOR(F.col(f"pick{draw}").bitwiseAND(F.lit(_LOW))) for draw in range(DRAWS)))
+    samples = F.struct("first", F.array(*(F.col(f"pick{i}").bitwiseAND(F.lit(_SAMPLE)).cast("int") for i in range(TOGETHER))).alias("some"))
     filled = F.col("pick0").isNotNull()
-    return picks.groupBy(key).agg(
-        *(F.flatten(F.collect_list(F.when(filled & (F.col("kind") == i), samples))).alias(name) for i, name in enumerate(texts.values()))
-    )
+
+    def of(kind: int) -> Column:
+        return F.sort_array(F.collect_list(F.when(filled & (F.col("kind") == kind), samples)))
+
+    return picks.groupBy(key).agg(*(F.flatten(F.transform(of(i), lambda x: x["some"])).alias(name) for i, name in enumerate(texts.values())))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Estimated generalised Jaccard similarity of two fingerprints; 1 for two empty ones."""
     used = F.greatest(F.size(left), F.size(right))
-    return F.when(used > 0, F.size(F.array_intersect(left, right)) / used).otherwise(1.0)
+    same = F.size(F.filter(F.zip_with(left, right, lambda one, other: one == other), lambda equal: equal))
+    return F.when(used > 0, same / used).otherwise(1.0)
 
 
 def as_text(value: Column) -> Column:
-    """A fingerprint as hexadecimal digits, ten for each sample."""
-    return F.array_join(F.transform(value, lambda v: F.lpad(F.hex(v), 10, "0")), "")
+    """A fingerprint as hexadecimal digits, eight for each sample."""
+    return F.array_join(F.transform(value, lambda v: F.lpad(F.hex(v), 8, "0")), "")
 
 
 def link_next(keys: DataFrame, key: str = "doc_id") -> DataFrame:
