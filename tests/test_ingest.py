@@ -188,11 +188,9 @@ def test_estimates_stay_in_bounds(spark):
 
 def test_landing_stores_its_quarantine(spark):
     from wxstar.plans import ingest
-    from wxstar.session import table_path, work_dir
-
     tables = data_dir("odd")
     jobs.ingest_raw_hourly(spark, tables)
-    zone = work_dir(spark, "landing", table_path(tables, "api_responses"), table_path(tables, "fetch_configs"))
+    zone = jobs.landing_zone(spark, tables)
     stored = {r.response_id: r.reason for r in ingest.read_quarantine(spark, zone).collect()}
     listed = {r.response_id: r.reason for r in jobs.quarantine_rejected_responses(spark, tables).collect()}
     assert stored == listed and stored
@@ -222,6 +220,64 @@ def test_corrected_configs_land_the_replies_again(spark, tmp_path):
     assert rows > 0 and [job(spark, str(tmp_path)).count() for job in land] == [rows, rows]
 
 
+def test_a_lasting_zone_lands_only_what_is_new_or_differs(spark, tmp_path):
+    from wxstar.plans import ingest
+
+    source, zone = data_dir("sf0.001"), f"{tmp_path}/zone"
+    replies = spark.read.parquet(f"{source}/api_responses.parquet")
+    configs = spark.read.parquet(f"{source}/fetch_configs.parquet")
+    whole = {r.response_id: r.rows for r in ingest.rows_by_response(ingest.catch_up(spark, replies, configs, f"{tmp_path}/whole")).collect()}
+    assert len(whole) > 6
+
+    def rows():
+        return {(r.response_id, r.sys_col_row_guid) for r in ingest.read_landed(spark, zone).collect()}
+
+    early = replies.where(F.col("response_id") % 3 != 0)
+    ingest.catch_up(spark, early, configs, zone)
+    first = rows()
+    assert {i for i, _ in first} == {i for i in whole if i % 3}
+    ingest.catch_up(spark, early, configs, zone)
+    assert rows() == first and ingest._units(spark, zone).count() == 1
+
+    # one config now leads nowhere, another is written differently but leads to the same records
+    one, other = [r.config_id for r in replies.where(F.col("response_id").isin([i for i, _ in first])).select("config_id").distinct().orderBy("config_id").limit(2).collect()]
+    spaced = F.regexp_replace("record_path", ",", " , ")
+    path = F.when(F.col("config_id") == one, F.lit('["nowhere"]')).when(F.col("config_id") == other, spaced).otherwise(F.col("record_path"))
+    corrected = configs.withColumn("record_path", path)
+    ingest.catch_up(spark, replies, corrected, zone)
+    second = rows()
+    lost = {r.response_id for r in replies.where(F.col("config_id") == one).collect()}
+    assert lost & {i for i, _ in first}
+    assert {(i, g) for i, g in second if i % 3} == {(i, g) for i, g in first if i not in lost}
+    assert {i for i, _ in second} == set(whole) - lost
+    set_aside = {r.response_id for r in ingest.read_quarantine(spark, zone).collect()}
+    assert set_aside == {r.response_id for r in replies.collect()} - {i for i, _ in second}
+
+    # put right again, the replies land anew under new row ids
+    ingest.catch_up(spark, replies, configs, zone)
+    third = rows()
+    assert {i for i, _ in third} == set(whole) and len(third) == sum(whole.values())
+    assert {x for x in third if x[0] not in lost} == second and not third & {x for x in first if x[0] in lost}
+
+
+def test_a_landing_that_stopped_is_not_seen(spark, tmp_path, monkeypatch):
+    from wxstar.plans import ingest
+
+    source, zone = data_dir("sf0.001"), f"{tmp_path}/zone"
+    replies, configs = (spark.read.parquet(f"{source}/{t}.parquet") for t in ("api_responses", "fetch_configs"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "_finish_unit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.catch_up(spark, replies, configs, zone)
+    assert ingest.read_landed(spark, zone).isEmpty()
+    landed = ingest.catch_up(spark, replies, configs, zone)
+    assert landed.count() == jobs.ingest_raw_hourly(spark, source).count() == landed.select("response_id", "element").distinct().count()
+
+
 def _breaks_off(doc, steps):
     """Brute-force reading of where a strict run ends."""
     for step in steps:

@@ -261,12 +261,18 @@ def fetch_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.fetch_error_summary(spark.read.parquet(table_path(tables_dir, "api_responses")))
 
 
+def landing_zone(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting raw zone of the API replies in ``tables_dir``."""
+    return stored_dir(spark, "landing", table_path(tables_dir, "api_responses"))
+
+
 def ingest_raw_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the hourly records of every successful response and return the
-    stored rows (row ids as stored)."""
-    zone = work_dir(spark, "landing", table_path(tables_dir, "api_responses"), table_path(tables_dir, "fetch_configs"))
-    landed = ingest.land(spark, _responses(spark, tables_dir), _configs(spark, tables_dir), zone, "batch")
-    return landed.select(*LANDED_SCHEMA.fieldNames())
+    stored rows (row ids as stored). The zone lasts: a later call lands only
+    new replies, and those that a corrected config gives other rows."""
+    landed = ingest.catch_up(spark, _responses(spark, tables_dir), _configs(spark, tables_dir), landing_zone(spark, tables_dir))
+    recorded = spark.read.parquet(table_path(tables_dir, "api_responses")).select("response_id")
+    return landed.join(recorded, "response_id", "left_semi").select(*LANDED_SCHEMA.fieldNames())
 
 
 def strict_ingestion_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
