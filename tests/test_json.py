@@ -5,16 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from wxstar import jobs
 from wxstar.functions import json as J
 from wxstar.plans import ingest, responses
 
-TEXTS = ['{"a": 1}', ' [1, 2] ', '{"a": 1} trailing', '{"a": 1},{"b": 2}', "{}],[{}", "", " ", None, '{"a": 1, "a": 2}', "null", '{"a":']
+TEXTS = ['{"a": 1}', ' [1, 2] ', '{"a": 1} trailing', '{"a": 1},{"b": 2}', "{}],[{}", "", " ", None, '{"a": 1, "a": 2}', "null", '{"a":', '{"a": 1},5', '1] "b"', '"a"', '1,"end"] x']
 
 
 def test_one_whole_value_is_valid_json(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, t string")
     parsed = rows.select("i", J.parse("t").alias("v")).where("v is not null")
-    assert {r.i: r.v for r in parsed.selectExpr("i", "to_json(v) AS v").collect()} == {0: '{"a":1}', 1: "[1,2]", 8: '{"a":2}', 9: "null"}
+    assert {r.i: r.v for r in parsed.selectExpr("i", "to_json(v) AS v").collect()} == {0: '{"a":1}', 1: "[1,2]", 8: '{"a":2}', 9: "null", 13: '"a"'}
 
 
 def reply(response_id, body):
@@ -50,3 +51,13 @@ def test_landing_again_keeps_every_row_id(spark, tmp_path):
     assert ingest.land(spark, replies, configs, str(tmp_path), "two").count() == 0
     assert ingest.read_landed(spark, str(tmp_path)).count() == 2
     assert {r.reason for r in ingest.read_quarantine(spark, str(tmp_path)).collect()} == {"invalid_json"}
+
+
+def test_a_local_time_that_cannot_be_read_is_null(spark, tmp_path):
+    hours = '{"hour": [{"time_epoch": 3600, "time": "soon", "temp_c": 1}, {"time_epoch": 7200, "time": "1970-01-01 02:00", "temp_c": 2}]}'
+    spark.createDataFrame([reply(1, hours)], REPLY).write.parquet(f"{tmp_path}/api_responses.parquet")
+    configs = spark.createDataFrame([(1, '["hour"]', "data/raw/")], "config_id bigint, record_path string, save_dir string")
+    configs.write.parquet(f"{tmp_path}/fetch_configs.parquet")
+    found = jobs.responses_to_warehouse(spark, str(tmp_path)).collect()
+    assert sorted((r.hour, r.location, r.facts, r.temp_c) for r in found if r.hour is not None) == [(2, "oslo", 1, 2.0)]
+    assert [(r.facts, r.temp_c) for r in found if r.hour is None] == [(1, 1.0)]

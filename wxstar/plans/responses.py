@@ -25,7 +25,8 @@ def parsed_successes(responses: DataFrame) -> DataFrame:
     """Responses with status 200 whose body is one valid JSON value, with
     the parsed document in ``doc``."""
     ok = responses.where(F.col("http_status") == 200)
-    return ok.withColumn("doc", J.parse("body")).where(F.col("doc").isNotNull())
+    # exploded from a list of one: Spark would push a filter on a plain column below it, and parse twice
+    return ok.select("*", F.explode_outer(F.array(J.parse("body"))).alias("doc")).where(F.col("doc").isNotNull())
 
 
 def records_at_path(responses: DataFrame, path: Sequence[str | int] = DEFAULT_RECORD_PATH) -> DataFrame:
@@ -197,16 +198,22 @@ def infer_hour_schema(responses: DataFrame) -> DataFrame:
     ``array`` when all share that type, ``string`` for other mixes and
     ``null`` when no non-null value exists. ``present`` counts elements
     having the field. Nested object fields are listed as ``name.sub``.
-    Partial aggregation per task keeps one small row per field and kind.
+    An element's fields and their kinds become one list, so replies are read
+    once; partial aggregation per task keeps one small row per field and kind.
     """
-    elems = _hour_elements(responses).select(F.col("h"))
-    top = elems.where(_is_object(F.col("h"))).select(
-        F.explode(F.try_variant_get(F.col("h"), "$", "map<string,variant>")).alias("field", "v"))
-    nested = top.where(_is_object(F.col("v"))).select(
-        F.col("field").alias("parent"),
-        F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("sub", "v"))
-    fields = top.unionByName(nested.select(F.concat_ws(".", "parent", "sub").alias("field"), "v"))
-    kinds_seen = fields.select("field", J.leaf_type(F.col("v")).alias("kind"))
+    def kinds_of(v, prefix=None):
+        """The fields of an object and their JSON types; null if it is none."""
+        def entry(e):
+            name = e["key"] if prefix is None else F.concat(prefix, F.lit("."), e["key"])
+            return F.struct(name.alias("field"), J.leaf_type(e["value"]).alias("kind"))
+        return F.transform(F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")), entry)
+
+    h = F.col("h")
+    members = F.map_entries(F.try_variant_get(h, "$", "map<string,variant>"))
+    none = F.array().cast("array<struct<field:string,kind:string>>")
+    nested = F.flatten(F.transform(members, lambda e: F.coalesce(kinds_of(e["value"], e["key"]), none)))
+    listed = _hour_elements(responses).select(F.explode_outer(F.concat(kinds_of(h), nested)).alias("one"))
+    kinds_seen = listed.where(F.col("one").isNotNull()).select("one.field", "one.kind")
     per_field = kinds_seen.groupBy("field").agg(
         F.count(F.lit(1)).alias("present"),
         F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("kinds"),
@@ -242,9 +249,9 @@ def hour_field_drift(responses: DataFrame) -> DataFrame:
     showing each issue. Condition's own fields are checked when it is an
     object and named ``condition.text`` and so on.
 
-    Missing and unknown fields come from each element's key set (array
-    functions, no join); wrong types from its exploded entries, looked up in
-    the declared kinds. The issues are then counted per response.
+    Each element's issues become one list, so replies are read once: missing
+    and unknown fields from its key set, wrong types from its entries, looked
+    up in the declared kinds. The issues are then counted per response.
     """
     top_kinds = _declared_kinds(HOUR_SCHEMA)
     cond_kinds = _declared_kinds(CONDITION_TYPE)
@@ -261,30 +268,23 @@ def hour_field_drift(responses: DataFrame) -> DataFrame:
         return F.transform(arr, lambda x: F.struct(F.concat(F.lit(prefix), x).alias("field"),
                                                    F.lit(issue).alias("issue")))
 
-    def key_issues(m, names: list[str], prefix: str):
+    def misfits(e, prefix: str):
+        kind, want = J.leaf_type(e["value"]), want_of[F.concat(F.lit(prefix), e["key"])]
+        return want.isNotNull() & (kind != "null") & (kind != want) & ~((want == "number") & (kind == "integer"))
+
+    def issues_of(m, names: list[str], prefix: str):
         keys = F.map_keys(m)
         wanted = F.array(*[F.lit(n) for n in names])
+        wrong = F.transform(F.filter(F.map_entries(m), lambda e: misfits(e, prefix)), lambda e: e["key"])
         return F.concat(named(F.array_except(wanted, keys), prefix, "missing"),
-                        named(F.array_except(keys, wanted), prefix, "unknown"))
+                        named(F.array_except(keys, wanted), prefix, "unknown"),
+                        named(wrong, prefix, "wrong_type"))
 
     empty = F.array().cast("array<struct<field:string,issue:string>>")
-    by_keys = elems.select("response_id", F.explode(F.concat(
-        key_issues(F.col("hmap"), list(top_kinds), ""),
-        F.when(F.col("cmap").isNotNull(), key_issues(F.col("cmap"), list(cond_kinds), "condition."))
+    issues = elems.select("response_id", F.explode(F.concat(
+        issues_of(F.col("hmap"), list(top_kinds), ""),
+        F.when(F.col("cmap").isNotNull(), issues_of(F.col("cmap"), list(cond_kinds), "condition."))
         .otherwise(empty),
-    )).alias("i")).select("response_id", F.col("i.field").alias("field"), F.col("i.issue").alias("issue"))
-
-    top_entries = elems.select("response_id", F.explode("hmap").alias("field", "v"))
-    cond_entries = elems.where(F.col("cmap").isNotNull()).select(
-        "response_id", F.explode("cmap").alias("sub", "v")).select(
-        "response_id", F.concat(F.lit("condition."), F.col("sub")).alias("field"), "v")
-    entries = top_entries.unionByName(cond_entries)
-    kind = J.leaf_type(F.col("v"))
-    want = want_of[F.col("field")]
-    fits = (kind == "null") | (kind == want) | ((want == "number") & (kind == "integer"))
-    wrong = entries.where(want.isNotNull() & ~fits).select(
-        "response_id", "field", F.lit("wrong_type").alias("issue"))
-
-    issues = by_keys.unionByName(wrong)
+    )).alias("i")).select("response_id", "i.field", "i.issue")
     return issues.groupBy("response_id", "field", "issue").agg(
         F.count(F.lit(1)).cast("bigint").alias("elements"))
