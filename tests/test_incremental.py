@@ -212,16 +212,58 @@ def test_session_zone_does_not_matter(spark, raw):
     assert snapshot(wh) == ny
 
 
-def test_replayed_micro_batch_changes_nothing(spark, raw):
-    wh = Warehouse(spark, fresh_root(spark))
-    first = raw.where("landed_date < DATE'2025-05-03'")
-    assert wh.apply_batch(first, 0) == [DAY1, DAY2]
-    before = snapshot(wh)
-    assert wh.apply_batch(first, 0) == []
-    assert snapshot(wh) == before
-    with pytest.raises(ValueError):
-        wh.apply_batch(raw, 1)
-    assert wh.apply_batch(raw.where("landed_date = DATE'2025-05-03'"), 1) == [DAY3]
+def test_a_stream_applies_one_landed_date_at_a_time(spark, raw, tmp_path):
+    zone = f"{tmp_path}/raw_hourly.parquet"
+    for day in (DAY2, DAY1):  # the later date is written first, each in several files
+        raw.where(F.col("landed_date") == day).repartition(3).write.mode("append").partitionBy("landed_date").parquet(zone)
+    first = jobs.stream_warehouse(spark, str(tmp_path), dates_per_batch=1)
+    raw.where(F.col("landed_date") == DAY3).write.mode("append").partitionBy("landed_date").parquet(zone)
+    second = jobs.stream_warehouse(spark, str(tmp_path), dates_per_batch=1)
+    log = second.run_log().orderBy("commit_order").collect()
+    assert second.root == first.root and [(r.run_date, r.stream_epoch) for r in log] == [(DAY1, 0), (DAY2, 1), (DAY3, 2)]
+    at_once = Warehouse(spark, fresh_root(spark))
+    at_once.build(raw)
+    assert snapshot(second) == snapshot(at_once)
+    # a replayed micro-batch, and a call without new dates, change nothing
+    second.apply_runs(raw, [DAY3], epoch=2)
+    assert jobs.stream_warehouse(spark, str(tmp_path)).run_log().count() == 3
+    # a corrected date leads to a new build
+    raw.where(F.col("landed_date") == DAY1).where("sys_col_row_guid != 'a-2'").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("landed_date").parquet(zone)
+    rebuilt = Warehouse(spark, fresh_root(spark))
+    rebuilt.build(raw.where("sys_col_row_guid != 'a-2' or landed_date != DATE'2025-05-01'"))
+    assert snapshot(jobs.stream_warehouse(spark, str(tmp_path))) == snapshot(rebuilt)
+
+
+def test_only_new_or_changed_dates_are_read(spark, raw, tmp_path, monkeypatch):
+    from wxstar.plans import warehouse
+
+    zone = f"{tmp_path}/raw_hourly.parquet"
+    read = []
+    plain = warehouse.day_states
+
+    def noted(frame):
+        found = plain(frame)
+        read.append(sorted(found))
+        return found
+
+    monkeypatch.setattr(warehouse, "day_states", noted)
+    raw.where(F.col("landed_date") < DAY3).write.partitionBy("landed_date").parquet(zone)
+    jobs.incremental_warehouse(spark, str(tmp_path))
+    revised = {r.fact_id for r in jobs.raw_to_bronze_revisions(spark, str(tmp_path)).collect()}
+    raw.where(F.col("landed_date") == DAY3).write.mode("append").partitionBy("landed_date").parquet(zone)
+    grown = jobs.incremental_warehouse(spark, str(tmp_path))
+    table = jobs.raw_to_bronze_revisions(spark, str(tmp_path))
+    assert read == [[DAY1, DAY2], [DAY1, DAY2], [DAY3], [DAY3]]
+    at_once, load = Warehouse(spark, fresh_root(spark)), RevisionLoad(spark, fresh_root(spark))
+    at_once.build(raw)
+    load.build(raw)
+    assert snapshot(grown) == snapshot(at_once)
+
+    def without_file(frame):
+        return sorted(map(tuple, frame.drop("sys_col_filename").collect()), key=repr)
+
+    assert without_file(table) == without_file(load.table()) and revised
 
 
 def test_orphan_fact_keys(spark):

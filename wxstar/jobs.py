@@ -17,7 +17,7 @@ from wxstar.operators import quality
 from wxstar.plans import audits, checks, compaction, ingest, models, responses, summaries
 from wxstar.plans.warehouse import RevisionLoad, Warehouse
 from wxstar.schemas import LANDED_SCHEMA
-from wxstar.session import fresh_dir, input_state, is_folder, stored_dir, table_path, work_dir
+from wxstar.session import day_files, fresh_dir, input_state, is_folder, stored_dir, table_path, work_dir
 from wxstar.sources.raw_zone import raw_hourly, spread
 from wxstar.streaming import runners
 
@@ -27,7 +27,7 @@ def incremental_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """The warehouse built run by run from ``raw_hourly``, brought up to date."""
     raw_path = table_path(tables_dir, "raw_hourly")
     wh = Warehouse(spark, stored_dir(spark, "warehouse", raw_path))
-    wh.follow(raw_hourly(spark, tables_dir), input_state(spark, raw_path))
+    wh.follow(raw_hourly(spark, tables_dir), input_state(spark, raw_path), day_files(spark, raw_path))
     return wh
 
 
@@ -111,10 +111,10 @@ def raw_to_bronze_full_refresh(spark: SparkSession, tables_dir: str) -> DataFram
 
 def raw_to_bronze_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_to_bronze loaded run by run with upserts: the latest run holding
-    a key decides its row."""
+    a key decides its row. The table lasts: a later call applies new runs only."""
     raw_path = table_path(tables_dir, "raw_hourly")
-    load = RevisionLoad(spark, work_dir(spark, "revisions", raw_path))
-    load.build(raw_hourly(spark, tables_dir))
+    load = RevisionLoad(spark, stored_dir(spark, "revisions", raw_path))
+    load.follow(raw_hourly(spark, tables_dir), input_state(spark, raw_path), day_files(spark, raw_path))
     return load.table()
 
 
@@ -387,32 +387,30 @@ def compact_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compaction.read_compacted(spark, version)
 
 
-def _landed_zone(spark: SparkSession, tables_dir: str) -> str:
-    """The raw zone as a landed_date-partitioned folder, compacted once."""
-    raw_path = table_path(tables_dir, "raw_hourly")
-    target = work_dir(spark, "zone", raw_path)
-    version = compaction.current_version(spark, target)
-    if version is None:
-        version = compaction.compact(spark, raw_hourly(spark, tables_dir), target)
-    return version
+#: Landed dates that a micro-batch applies while the stream catches up.
+DATES_PER_BATCH = 128
 
 
-def stream_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse kept current from the raw zone read as a file stream."""
-    zone = _landed_zone(spark, tables_dir)
-    root = work_dir(spark, "warehouse-stream", zone)
+def stream_warehouse(spark: SparkSession, tables_dir: str, dates_per_batch: int = DATES_PER_BATCH) -> Warehouse:
+    """The warehouse kept current from the landed dates of the raw zone, read
+    as a stream. A later call goes on with the new dates in the same tables."""
+    raw_path, raw = table_path(tables_dir, "raw_hourly"), raw_hourly(spark, tables_dir)
+    root = stored_dir(spark, "warehouse-stream", raw_path)
     wh = Warehouse(spark, root)
-    runners.build_from_stream(spark, wh, zone, f"{root}/_stream")
+    found = wh.review(raw, input_state(spark, raw_path), day_files(spark, raw_path))
+    if found.pending:
+        runners.announce_dates(spark, f"{root}/_dates", found.pending, wh.build_number)
+        runners.build_from_stream(spark, wh, raw, f"{root}/_dates", f"{root}/_stream", found, dates_per_batch)
     return wh
 
 
 def raw_to_bronze_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """raw_to_bronze kept current from the raw zone read as a file stream."""
+    """raw_to_bronze kept current from the raw zone read as a stream."""
     return stream_warehouse(spark, tables_dir).table("raw_to_bronze")
 
 
 def fact_weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """fact_weather kept current from the raw zone read as a file stream."""
+    """fact_weather kept current from the raw zone read as a stream."""
     return stream_warehouse(spark, tables_dir).table("fact_weather")
 
 

@@ -37,6 +37,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,7 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("build", T.LongType()),
     T.StructField("day_state", T.StringType()),
     T.StructField("input_state", T.StringType()),
+    T.StructField("day_files", T.StringType()),
 ])
 
 
@@ -126,6 +128,37 @@ def day_states(raw: DataFrame) -> dict[dt.date, str]:
     return {day: ":".join(map(str, state)) for day, *state in days.collect()}
 
 
+class Review(NamedTuple):
+    """How a raw zone compares with what was applied of it."""
+
+    pending: list[dt.date]  # days to apply, ascending
+    again: bool  # whether an applied day changed, so that all days are to be applied again
+    states: dict[dt.date, str]
+    files: dict[dt.date, str]
+    input_state: str
+
+    def entry(self, day: dt.date, left: bool) -> tuple:
+        """What the run log keeps of ``day``; the input's state only once no day is ``left``."""
+        return self.states.get(day), None if left else self.input_state, self.files.get(day)
+
+
+def review_days(raw: DataFrame, log: Sequence, input_state: str, files: dict[dt.date, str] | None = None) -> Review:
+    """Compare the days of ``raw``, a zone that may have grown or been replaced,
+    with those in a run ``log``.
+
+    While ``input_state`` is that of the last commit, nothing is read. Else
+    only days are read whose ``files`` aren't those that were applied; without
+    ``files``, all are.
+    """
+    if log and log[-1]["input_state"] == input_state:
+        return Review([], False, {}, {}, input_state)
+    files, applied = files or {}, {r[RUN]: r for r in log}
+    same = {d: applied[d]["day_state"] for d, f in files.items() if d in applied and applied[d]["day_files"] == f}
+    states = same | day_states(raw.where(~F.col("landed_date").isin(list(same))) if same else raw)
+    again = any(r["day_state"] != states.get(day) for day, r in applied.items())
+    return Review(sorted(d for d in states if again or d not in applied), again, states, files, input_state)
+
+
 class Warehouse:
     """A warehouse stored under ``root``, built run by run from a raw zone."""
 
@@ -246,53 +279,35 @@ class Warehouse:
             self.apply_runs(raw, pending[i:i + step])
         return pending
 
-    def follow(self, raw: DataFrame, input_state: str, runs_per_commit: int | None = None) -> list[dt.date]:
-        """Bring the tables up to date with ``raw``, a zone that may have grown
-        or been replaced since the last call; returns the runs applied.
-
-        While ``input_state`` is that of the last commit, nothing is read. Else
-        the days already applied are compared with what they held then: if
-        they are unchanged, only new days are applied; if one differs or is
-        gone, the tables are built again from nothing.
-        """
-        log = self._log_rows()
-        if log and log[-1]["input_state"] == input_state:
-            return []
-        states = day_states(raw)
-        if any(r["day_state"] != states.get(r[RUN]) for r in log):
+    def review(self, raw: DataFrame, input_state: str, files: dict[dt.date, str] | None = None) -> Review:
+        """What is to be applied of ``raw``. If an applied day changed or is
+        gone, the tables are built again from nothing by the next commits."""
+        found = review_days(raw, self._log_rows(), input_state, files)
+        if found.again:
             self._build += 1
-            self._log_cache = log = []
-        done = {r[RUN] for r in log}
-        pending = sorted(d for d in states if d not in done)
-        step = runs_per_commit or max(len(pending), 1)
-        for i in range(0, len(pending), step):
-            last = i + step >= len(pending)
-            self.apply_runs(raw, pending[i:i + step], states=states, input_state=input_state if last else None)
-        return pending
-
-    def apply_batch(self, batch: DataFrame, epoch: int) -> list[dt.date]:
-        """Apply the runs of one stream micro-batch ``epoch`` as one commit.
-
-        A replayed micro-batch (its epoch is in the run log) changes nothing.
-        A new micro-batch must bring whole landed_date partitions: rows for an
-        already applied landed_date stop the stream rather than being lost,
-        since the insert-only semantics allow one run per landed_date.
-        """
-        if epoch in {r["stream_epoch"] for r in self._log_rows()}:
-            return []
-        found = sorted(r[0] for r in batch.select("landed_date").distinct().collect() if r[0] is not None)
-        applied = set(self.applied_runs())
-        again = [d for d in found if d in applied]
-        if again:
-            raise ValueError(f"landed_date partitions already applied arrived again: {again[:5]}")
-        if found:
-            self.apply_runs(batch, found, epoch=epoch)
+            self._log_cache = []
         return found
 
+    def follow(self, raw: DataFrame, input_state: str, files: dict[dt.date, str] | None = None,
+               runs_per_commit: int | None = None) -> list[dt.date]:
+        """Bring the tables up to date with ``raw``; returns the runs applied.
+        New days are added, and a changed one leads to a new build."""
+        found = self.review(raw, input_state, files)
+        step = runs_per_commit or max(len(found.pending), 1)
+        for i in range(0, len(found.pending), step):
+            self.apply_runs(raw, found.pending[i:i + step], review=found)
+        return found.pending
+
+    @property
+    def build_number(self) -> int:
+        """How often the tables were built again from nothing."""
+        self._log_rows()
+        return self._build
+
     def apply_runs(self, raw: DataFrame, runs: Iterable[dt.date], epoch: int | None = None,
-                   states: dict[dt.date, str] | None = None, input_state: str | None = None) -> None:
+                   review: Review | None = None) -> None:
         """One commit: apply ``runs`` (landed_date values) in ascending order.
-        ``states`` and ``input_state`` are logged for ``follow``."""
+        Applied ones are passed over. What ``review`` found is logged for the next one."""
         log = self._log_rows()
         done = {r[RUN] for r in log}
         commits = sorted({r[COMMIT] for r in log})
@@ -360,7 +375,8 @@ class Warehouse:
 
         # commit: the runs become visible
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, key, len(log) + i, after[r], now, epoch, self._build, (states or {}).get(r), input_state)
+        left = bool(review and set(review.pending) - done - set(runs))
+        rows = [(r, key, len(log) + i, after[r], now, epoch, self._build, *(review.entry(r, left) if review else (None,) * 3))
                 for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path(RUN_LOG))
@@ -398,7 +414,7 @@ class Warehouse:
         self._write(STATE, mean_state(fact, ["hour", "location_id"], AVERAGED_MEASURES), key)
         top = fact.agg(F.max("sys_col_ingestion_datetime")).first()[0]
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, key, i, top, now, None, self._build + 1, None, None) for i, r in enumerate(runs)]
+        rows = [(r, key, i, top, now, None, self._build + 1, None, None, None) for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path(RUN_LOG))
         self._log_cache = None
@@ -425,12 +441,16 @@ class RevisionLoad:
         self.root = root.rstrip("/")
         base = _schemas(spark)["raw_to_bronze"]
         self.schema = T.StructType([f for f in base.fields if f.name != COMMIT] + self.DAYS_SCHEMA.fields)
+        self._build = 0
 
     def _log(self) -> list:
+        """The run log of the current build, in the order of the commits."""
         p = f"{self.root}/{RUN_LOG}"
         if not path_exists(self.spark, p):
             return []
-        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(p).collect()
+        rows = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(p).orderBy("commit_order").collect()
+        self._build = max(self._build, *(r["build"] for r in rows))
+        return [r for r in rows if r["build"] == self._build]
 
     def stored(self) -> DataFrame:
         """The stored rows: each day as the last logged commit that wrote it left it."""
@@ -456,7 +476,16 @@ class RevisionLoad:
         for i in range(0, len(pending), step):
             self.apply_runs(raw, pending[i:i + step])
 
-    def apply_runs(self, raw: DataFrame, runs: Sequence[dt.date]) -> None:
+    def follow(self, raw: DataFrame, input_state: str, files: dict[dt.date, str] | None = None) -> list[dt.date]:
+        """Bring the table up to date with ``raw``, a zone that may have grown;
+        returns the runs applied. A new run rewrites only the forecast days
+        that it holds rows of. If an applied run changed, all are applied again."""
+        found = review_days(raw, self._log(), input_state, files)
+        self._build += found.again
+        self.apply_runs(raw, found.pending, found)
+        return found.pending
+
+    def apply_runs(self, raw: DataFrame, runs: Sequence[dt.date], review: Review | None = None) -> None:
         log = self._log()
         done = {r[RUN] for r in log}
         runs = sorted(r for r in set(runs) if r not in done)
@@ -479,6 +508,7 @@ class RevisionLoad:
         days = self.spark.createDataFrame([(d, key) for d in touched], self.DAYS_SCHEMA)
         days.coalesce(1).write.mode("append").parquet(f"{self.root}/_days")
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(r, key, len(log) + i, None, now, None, 0, None, None) for i, r in enumerate(runs)]
+        rows = [(r, key, len(log) + i, None, now, None, self._build, *(review.entry(r, False) if review else (None,) * 3))
+                for i, r in enumerate(runs)]
         self.spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/{RUN_LOG}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,6 +52,17 @@ def input_state(spark: SparkSession, path: str) -> str:
     return f"{total.getLength()}:{total.getFileCount()}:{newest}"
 
 
+def day_files(spark: SparkSession, path: str) -> dict[dt.date, str] | None:
+    """What file metadata tells of each landed_date folder of ``path``; null if
+    the table isn't partitioned so. One folder is listed for each date."""
+    if not path_exists(spark, path) or not is_folder(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    names = [s.getPath().getName() for s in hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
+    days = [n.removeprefix("landed_date=") for n in names if re.fullmatch(r"landed_date=\d{4}-\d\d-\d\d", n)]
+    return {dt.date.fromisoformat(d): input_state(spark, f"{path}/landed_date={d}") for d in days} or None
+
+
 def stored_dir(spark: SparkSession, purpose: str, source: str) -> str:
     """The folder under the checkpoint folder that keeps ``purpose`` for the
     table at ``source``, whatever the table holds at the moment."""

@@ -1,31 +1,65 @@
 """Structured Streaming runners of the warehouse build and of landing.
 
-Both read files as a stream, hand each micro-batch to the same code the
-batch jobs use, and keep progress in a checkpoint folder. ``foreachBatch``
-delivers a micro-batch at least once; each handler is idempotent (the
-warehouse skips epochs already in its run log, landing skips finished units), so a replay after a restart changes nothing.
+Both hand each micro-batch to the same code the batch jobs use, and keep
+progress in a checkpoint folder. ``foreachBatch`` delivers a micro-batch at
+least once; each handler is idempotent (the warehouse passes over dates already
+in its run log, landing skips finished units), so a replay after a restart
+changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wxstar.plans import ingest
-from wxstar.plans.warehouse import Warehouse
-from wxstar.schemas import RAW_ZONE_SCHEMA
+from wxstar.plans.warehouse import Review, Warehouse
+from wxstar.session import path_exists
+
+
+def announce_dates(spark: SparkSession, folder: str, dates: list[dt.date], build: int) -> None:
+    """Add a small file to ``folder`` for each landed date that is complete.
+
+    A file stream takes files by modification time, so they are written one
+    after the other, each later than the last. Dates announced before for this
+    ``build`` of the warehouse are passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path(folder))
+    latest = max((s.getModificationTime() for s in files.listStatus(path(folder))), default=0)
+    for date in sorted(dates):
+        name = f"build-{build}-{date}"
+        if path_exists(spark, f"{folder}/{name}"):
+            continue
+        written = latest
+        while written <= latest:  # clocks of some file systems are coarse
+            out = files.create(path(f"{folder}/_{name}"), True)
+            out.writeBytes(str(date))
+            out.close()
+            written = files.getFileStatus(path(f"{folder}/_{name}")).getModificationTime()
+            time.sleep(0.001)
+        files.rename(path(f"{folder}/_{name}"), path(f"{folder}/{name}"))
+        latest = written
+
 
+def build_from_stream(spark: SparkSession, warehouse: Warehouse, raw: DataFrame, dates_dir: str, checkpoint: str,
+                      review: Review | None = None, dates_per_batch: int = 1) -> None:
+    """Apply the announced landed dates of ``raw`` that ``warehouse`` lacks, in
+    the order in which they were announced, until none is left.
 
-def build_from_stream(spark: SparkSession, warehouse: Warehouse, zone: str, checkpoint: str) -> None:
-    """Bring ``warehouse`` up to date from the raw ``zone`` (a folder
-    partitioned by landed_date) read as a file stream, until no new files
-    are left. Each micro-batch applies the landed_date partitions it holds,
-    in ascending order, as one commit of all six tables. A micro-batch takes
-    all files that are there: a limit on files would split a landed_date, or
-    apply a later one first, as Spark orders files by modification time."""
-    source = spark.readStream.schema(RAW_ZONE_SCHEMA).parquet(zone)
+    Each micro-batch holds ``dates_per_batch`` dates, reads only these from
+    ``raw``, and is one commit of all six tables. More dates a batch give the
+    same rows and help to catch up with a backlog."""
+    source = (spark.readStream.schema("date string").option("maxFilesPerTrigger", dates_per_batch)
+              .option("maxFileAge", "36500d").text(dates_dir))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        warehouse.apply_batch(batch, epoch)
+        dates = [dt.date.fromisoformat(r[0]) for r in batch.collect()]  # dates_per_batch at most
+        warehouse.apply_runs(raw, dates, epoch=epoch, review=review)
 
     query = (source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
