@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import http.client
-import os
 import urllib.error
 import urllib.parse
 import urllib.request
 
 import pytest
+from pyspark.sql import functions as F
 
 from wxstar.plans import ingest
-from wxstar.sources.http import FileTransport, HttpsTransport, fetch, reply_name
+from wxstar.sources.http import HttpsTransport, RecordedReplies, fetch
 
 
 def test_https_transport_keeps_the_key_out_of_errors():
@@ -35,7 +35,22 @@ def test_transport_failures_are_rows_without_the_key(monkeypatch):
         assert (status, body, error) == (None, None, type(failure).__name__)
 
 
-def test_fetch_with_recorded_replies(spark, tmp_path):
+class Echo:
+    """A transport that answers with the URL that it was given."""
+
+    def get(self, url):
+        return 200, url, None
+
+
+def test_requests_are_sent_from_the_tasks(spark):
+    requests = spark.createDataFrame([(i, "Oslo", "forecast", f"https://weather.invalid/{i}") for i in range(9)],
+                                     "config_id bigint, location string, request_type string, url string")
+    replies = fetch(requests, Echo(), partitions=3).collect()
+    assert sorted(r.config_id for r in replies) == list(range(9))
+    assert all((r.http_status, r.body, r.error_text) == (200, r.url, None) and r.requested_at for r in replies)
+
+
+def test_fetch_with_recorded_replies(spark):
     configs = spark.createDataFrame(
         [(1, "Oslo", "forecast", True), (2, "Bergen", "forecast", True), (3, "Off", "forecast", False)],
         "config_id bigint, location string, request_type string, enabled boolean")
@@ -43,9 +58,8 @@ def test_fetch_with_recorded_replies(spark, tmp_path):
     recorded = {r.url: r.config_id for r in urls.collect()}
     # made-up reply body for the test
     oslo = [u for u, c in recorded.items() if c == 1][0]
-    with open(os.path.join(tmp_path, reply_name(oslo)), "w", encoding="utf-8") as fh:
-        fh.write('{"ok": true}')
-    rows = {r.config_id: r for r in fetch(urls, FileTransport(str(tmp_path)), partitions=2).collect()}
+    replies = spark.createDataFrame([(oslo, '{"ok": true}')], "url string, body string")
+    rows = {r.config_id: r for r in fetch(urls, RecordedReplies(replies)).collect()}
     assert set(rows) == {1, 2}
     assert rows[1].http_status == 200 and rows[1].body == '{"ok": true}' and rows[1].error_text is None
     assert rows[2].http_status is None and rows[2].body is None and rows[2].error_text
@@ -58,15 +72,15 @@ def test_a_strict_run_lands_nothing_if_a_reply_fails(spark, tmp_path):
         "config_id bigint, location string, request_type string, enabled boolean, record_path string, save_dir string")
     oslo = ingest.request_urls(configs).where("config_id = 1").first().url
     # made-up reply body for the test; the other request has no reply
-    (tmp_path / reply_name(oslo)).write_text('{"hour": [{"time_epoch": 1}]}', encoding="utf-8")
-    zone, folders = f"{tmp_path}/zone", (FileTransport(str(tmp_path)), f"{tmp_path}/replies")
+    replies = spark.createDataFrame([(oslo, '{"hour": [{"time_epoch": 1}]}')], "url string, body string")
+    zone, folders = f"{tmp_path}/zone", (RecordedReplies(replies), f"{tmp_path}/replies")
     with pytest.raises(RuntimeError, match="config 2 .*transport_error"):
         ingest.ingestion_run(spark, configs, *folders, zone, "b1", strict=True)
     assert ingest.read_landed(spark, zone).isEmpty()
     landed = ingest.ingestion_run(spark, configs, *folders, zone, "b1")
     assert landed.count() == 1
     # The stored replies count from now on: what the source says later changes nothing.
-    (tmp_path / reply_name(oslo)).write_text("{}", encoding="utf-8")
-    again = ingest.fetch_replies(spark, configs, *folders, "b1")
+    later = RecordedReplies(replies.withColumn("body", F.lit("{}")))
+    again = ingest.fetch_replies(spark, configs, later, folders[1], "b1")
     assert sorted(r.http_status or 0 for r in again.collect()) == [0, 200]
     assert again.where("body like '%time_epoch%'").count() == 1

@@ -41,3 +41,12 @@ CASES = [
 def test_model_matches_expected_sql(spark, scale, name, job, query):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), tables, query)
+
+
+@pytest.mark.parametrize("job,by", [(jobs.location_hourly_averages, "hour"), (jobs.location_monthly_averages, "month")], ids=["hourly", "monthly"])
+def test_averages_are_sorted_and_published(spark, job, by):
+    spark.catalog.dropTempView(f"location_{'hourly' if by == 'hour' else 'monthly'}_averages")
+    found = [(r["location"], r[by]) for r in job(spark, data_dir("odd")).collect()]
+    assert found == sorted(found, key=lambda x: (x[0] is None, x[0] or "", x[1] is None, x[1] or 0)) and len(found) > 50
+    view = spark.table(f"location_{'hourly' if by == 'hour' else 'monthly'}_averages")
+    assert sorted(((r["location"], r[by]) for r in view.collect()), key=str) == sorted(found, key=str)

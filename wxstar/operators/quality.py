@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wxstar.session import fresh_dir
+
 ROW_KINDS = ("not_null", "accepted_values", "accepted_range")
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -115,28 +117,38 @@ def row_offenders(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str] | No
     return df.select(F.explode(hits).alias("rule_id"), *cols)
 
 
+def _rows_with(df: DataFrame, rule: Rule, bad: DataFrame, keep: Sequence[str] | None) -> DataFrame:
+    """Rows of ``df`` whose value of the rule's column is in ``bad``.
+
+    The bad values are stored first. Spark then knows how many there are before
+    it plans the join: the usual few are sent to where the rows are, which
+    aren't shuffled, and many are joined by a shuffle.
+    """
+    folder = fresh_dir(df.sparkSession, "bad-values")
+    bad.write.parquet(folder)
+    stored = df.sparkSession.read.schema(bad.schema).parquet(folder)
+    hits = df.join(stored, rule.column_name, "left_semi")
+    return hits.select(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), *(keep if keep is not None else df.columns))
+
+
 def unique_offenders(df: DataFrame, rule: Rule, keep: Sequence[str] | None = None) -> DataFrame:
     """Rows whose non-null value of the rule's column occurs more than once.
 
-    Counts are reduced per task before the shuffle; only repeated values
-    are joined back, so a hot value costs one row per task on the way in.
+    Counts are reduced per task before the shuffle, so a hot value costs one
+    row per task.
     """
     c = rule.column_name
-    cols = list(keep) if keep is not None else df.columns
-    dup = df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1).select(c)
-    hits = df.join(dup, c, "left_semi")
-    return hits.select(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), *cols)
+    return _rows_with(df, rule, df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1).select(c), keep)
 
 
 def relationship_offenders(df: DataFrame, rule: Rule, parent: DataFrame,
                            keep: Sequence[str] | None = None) -> DataFrame:
-    """Rows whose non-null key is absent from the parent's ``to_field``."""
+    """Rows whose non-null key is absent from the parent's ``to_field``. Only
+    distinct keys are compared with the parent."""
     c = rule.column_name
-    cols = list(keep) if keep is not None else df.columns
     keys = parent.select(F.col(rule.to_field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
-    child = df.where(F.col(c).isNotNull())
-    hits = child.join(keys, child[c] == keys["__parent_key"], "left_anti")
-    return hits.select(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), *cols)
+    children = df.select(c).where(F.col(c).isNotNull()).distinct()
+    return _rows_with(df, rule, children.join(keys, F.col(c) == F.col("__parent_key"), "left_anti"), keep)
 
 
 def offenders(df: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame] | None = None,

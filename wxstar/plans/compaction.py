@@ -61,9 +61,3 @@ def current_version(spark: SparkSession, target: str) -> str | None:
 def read_compacted(spark: SparkSession, version: str) -> DataFrame:
     """A compacted zone in raw-zone column order."""
     return spark.read.schema(RAW_ZONE_SCHEMA).parquet(version).select(*RAW_ZONE_SCHEMA.fieldNames())
-
-
-def files_per_partition(spark: SparkSession, version: str) -> DataFrame:
-    """Number of files per landed_date partition of a compacted version."""
-    df = spark.read.schema(RAW_ZONE_SCHEMA).parquet(version)
-    return df.select("landed_date", F.col("_metadata.file_path").alias("f")).distinct().groupBy("landed_date").count()

@@ -69,7 +69,6 @@ RAW_ZONE_SCHEMA = T.StructType(LANDED_SCHEMA.fields + [
     T.StructField("source_file", T.StringType()),
     T.StructField("landed_date", T.DateType()),
 ])
-RAW_COLUMNS = [f.name for f in RAW_ZONE_SCHEMA.fields]
 
 # The fifteen measures averaged by the hour-of-day and month-of-year views.
 AVERAGED_MEASURES = [
@@ -91,6 +90,3 @@ FACT_COLUMNS = (
     [c for c in BRONZE_COLUMNS if c not in ("location", "wind_dir", "cond_text", "cond_icon", "cond_code")]
     + ["timestamp", "hour", "month", "location_id", "condition_id", "wind_dir_id"]
 )
-
-# Text columns that keep their raw form in every layer.
-SYSTEM_PREFIX = "sys_col_"

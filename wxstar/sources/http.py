@@ -8,15 +8,14 @@ how many requests run at once against the API.
 Transports are small picklable objects with ``get(url) -> (status, body,
 error)``. ``HttpsTransport`` adds the API key to the query string only when
 it sends, so the key never enters a table, a URL column or an error text.
-``FileTransport`` answers from recorded replies in a folder, for runs
-without network access.
+``RecordedReplies`` answers from a table, for runs without network access.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import http.client
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -24,8 +23,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wxstar.session import ship_by_value
+
 TIMEOUT_SECONDS = 10
 
 FETCHED_SCHEMA = T.StructType([
@@ -66,27 +68,20 @@ class HttpsTransport:
             return None, None, type(e).__name__
 
 
-def reply_name(url: str) -> str:
-    """File name of a recorded reply for ``url``."""
-    return hashlib.sha1(url.encode("utf-8")).hexdigest() + ".json"
-
-
-class FileTransport:
-    """Answers from recorded replies: ``{root}/{reply_name(url)}`` holds the
-    body of a 200 reply; a missing file is a transport error."""
+class RecordedReplies:
+    """Answers from a table of recorded replies with ``url`` and ``body``. A
+    request that has none there is a transport error."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    def __init__(self, replies: DataFrame):
+        self.replies = replies.select("url", "body")
 
-    def get(self, url: str) -> tuple[int | None, str | None, str | None]:
-        path = f"{self.root}/{reply_name(url)}"
-        if path.startswith("file:"):
-            path = urllib.parse.urlparse(path).path
-        try:
-            with open(path, encoding="utf-8") as fh:
-                return 200, fh.read(), None
-        except OSError:
-            return None, None, "no recorded reply"
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """All replies at once, by a join."""
+        found = F.col("body").isNotNull()
+        return requests.join(self.replies, "url", "left").select(
+            "config_id", "location", "request_type", "url", F.current_timestamp().alias("requested_at"),
+            F.when(found, F.lit(200)).cast("bigint").alias("http_status"), "body",
+            F.when(~found, "no recorded reply").alias("error_text"))
 
 
 def fetch(requests: DataFrame, transport, partitions: int | None = None) -> DataFrame:
@@ -96,13 +91,11 @@ def fetch(requests: DataFrame, transport, partitions: int | None = None) -> Data
     again after a failure, so the result should be written once and read
     back before anything parses it.
     """
-    import sys
-
-    from wxstar.session import ship_by_value
-
+    reqs = requests.select("config_id", "location", "request_type", "url")
+    if isinstance(transport, RecordedReplies):
+        return transport.answer(reqs)
     ship_by_value(sys.modules["wxstar"])
     ship_by_value(sys.modules[type(transport).__module__.split(".")[0]])
-    reqs = requests.select("config_id", "location", "request_type", "url")
     if partitions:
         reqs = reqs.repartition(partitions, "config_id")
 

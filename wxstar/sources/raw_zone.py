@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wxstar.schemas import RAW_ZONE_SCHEMA
 from wxstar.session import table_path
@@ -19,20 +18,10 @@ def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_ZONE_SCHEMA).parquet(path)
 
 
-def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """Read one input table from a folder of ``{name}.parquet`` tables."""
-    return spark.read.parquet(table_path(sf_dir, name))
-
-
 def raw_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_raw_zone(spark, table_path(sf_dir, "raw_hourly"))
 
 
-def with_source_path(df: DataFrame, name: str = "source_path") -> DataFrame:
-    """Add the ``file:`` URI of the file each row was read from."""
-    return df.select("*", F.col("_metadata.file_path").alias(name))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer partitions than the cluster has
     cores (one large row group, a few files) before CPU-heavy per-row work.
@@ -44,12 +33,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None, **options) -> None:
-    """Write ``df`` as Parquet at ``path`` (folders are created as needed),
-    forwarding writer ``options``."""
-    writer = df.write.mode(mode).options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
