@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import math
 
+import duckdb
+import pandas as pd
 import pytest
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 from wxstar import jobs
 from wxstar.operators import quality as Q
-from wxstar.plans import checks_sql, responses_sql
+from wxstar.plans import checks_sql, responses_sql, warehouse_sql
 
 CASES = [
     ("raw_zone_checks", jobs.raw_zone_checks, checks_sql.RAW_ZONE_CHECKS_SQL),
@@ -82,3 +84,41 @@ def test_data_check_suite_reports_every_bound_rule(spark):
     # fact keys are unique and every fact key has its dimension rows
     assert by[("fact_weather", 1)].failures == 0
     assert all(r.failures == 0 for r in report if r.rule_kind == "relationships")
+
+
+def plain_failures(tables: str, con: duckdb.DuckDBPyConnection) -> dict[tuple[str, int], int]:
+    """Offending rows per table and rule, counted in DuckDB on its own build of the warehouse."""
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW raw_hourly AS SELECT * FROM read_parquet('{tables}/raw_hourly.parquet')")
+    names = ["raw_to_bronze", "bronze", "dim_location", "dim_wind_dir", "dim_condition", "fact_weather",
+             "location_hourly_averages", "location_monthly_averages"]
+    for name in names:
+        con.execute(f"CREATE TABLE t_{name} AS {getattr(warehouse_sql, f'{name.upper()}_SQL')}")
+    failures = {}
+    for rule in pd.read_parquet(f"{tables}/check_rules.parquet").astype(object).itertuples():
+        c = f'"{rule.column_name}"'
+        for name in names:
+            if rule.column_name not in [d[0] for d in con.execute(f"SELECT * FROM t_{name} LIMIT 0").description]:
+                continue
+            if rule.rule_kind == "not_null":
+                bad = f"{c} IS NULL"
+            elif rule.rule_kind == "unique":
+                bad = f"{c} IN (SELECT {c} FROM t_{name} GROUP BY {c} HAVING count(*) > 1)"
+            elif rule.rule_kind == "relationships":
+                bad = f'{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM t_{rule.to_table} p WHERE p."{rule.to_field}" = t_{name}.{c})'
+            elif rule.rule_kind == "accepted_values":
+                bad = f"CAST({c} AS VARCHAR) NOT IN ({', '.join(repr(str(v)) for v in rule.accepted_values)})"
+            else:
+                bounds = [f"{c} {sign} {value}" for sign, value in (("<", rule.min_value), (">", rule.max_value)) if not pd.isna(value)]
+                bad = " OR ".join(bounds)
+            failures[name, rule.rule_id] = con.execute(f"SELECT count(*) FROM t_{name} WHERE {bad}").fetchone()[0]
+    return failures
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_failures_of_every_table_equal_a_plain_count(spark, scale):
+    tables = data_dir(scale)
+    report = {(r.table_name, r.rule_id): r.failures for r in jobs.data_check_suite(spark, tables).collect()}
+    expected = plain_failures(tables, duckdb.connect())
+    assert report == expected
+    assert len({name for name, _ in report}) == 8 and sum(report.values()) > 0

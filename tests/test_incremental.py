@@ -347,6 +347,30 @@ def test_full_refresh_that_stops_leaves_the_tables(spark, raw):
     assert frame.count() == len(before["raw_to_bronze"])
 
 
+def test_a_commit_reads_only_stored_keys_of_its_own_days(spark):
+    days = [dt.date(2025, 5, 1) + dt.timedelta(days=i) for i in range(6)]
+    rows = [raw_row("Oslo", H + i * 86400 + h * 3600, dt.datetime(2025, 5, 1 + i, 6, tzinfo=UTC), day, f"k-{i}-{h}")
+            for i, day in enumerate(days) for h in range(3)]
+    # the last run brings an hour of the first day again, a new one, and a row without a place twice
+    late = dt.date(2025, 5, 9)
+    rows += [raw_row(place, H + h * 3600, T4, late, f"l-{place}-{h}") for place, h in (("Oslo", 0), ("Oslo", 5), (None, 0), (None, 90))]
+    raw = spark.createDataFrame(rows, RAW_ZONE_SCHEMA)
+    wh = Warehouse(spark, fresh_root(spark))
+    wh.build(raw.where(F.col("landed_date") < late))  # a backlog in one commit
+    first = H // 86400
+    stored = wh.keys_of([first])
+    assert stored.count() == 3
+    scan = next(line for line in stored._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line)
+    assert "forecast_day#" in scan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    wh.build(raw)
+    found = wh.table("raw_to_bronze", keep_run=True).where(F.col("run_date") == late)
+    assert sorted(r.sys_col_row_guid[:6] for r in found.collect()) == ["l-None", "l-Oslo"]
+    assert wh.table("raw_to_bronze").count() == wh.table("raw_to_bronze").select("fact_id").distinct().count() == 20
+    refreshed = Warehouse(spark, fresh_root(spark))
+    refreshed.full_refresh(raw)
+    assert refreshed.keys_of([first]).count() == 4
+
+
 def test_revisions_keep_the_table_when_a_commit_stops(spark, raw):
     load = RevisionLoad(spark, fresh_root(spark))
     load.apply_runs(raw, [DAY1])

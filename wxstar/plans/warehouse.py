@@ -7,6 +7,8 @@ shared checkpoint folder):
   ``dim_condition``, ``fact_weather``: Parquet with a ``run_date`` column,
   the landed_date of the raw partition whose run inserted the row, and
   partitioned by ``commit_key``, the attempt at a commit that wrote it;
+- ``loaded_keys``: the keys in raw_to_bronze, also partitioned by the day of
+  their forecast hour, so that a commit reads only the keys of its own days;
 - ``hourly_average_state``: per (hour, location_id), exact running sums and
   counts of the 15 measures; each commit writes it anew from the last one;
 - ``_runs``: the run log, one row per applied run, written last.
@@ -39,11 +41,11 @@ import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxstar.functions.columns import hash_key
+from wxstar.functions.columns import NULL_KEY, hash_key
 from wxstar.operators.aggregate import fold_mean_state, mean_state, means_from_state
 from wxstar.plans import models
 from wxstar.plans.models import RUN
@@ -53,6 +55,8 @@ from wxstar.session import path_exists
 TABLES = ["raw_to_bronze", "bronze", "dim_location", "dim_wind_dir", "dim_condition", "fact_weather"]
 VIEWS = ["location_hourly_averages", "location_monthly_averages"]
 STATE = "hourly_average_state"
+KEYS = "loaded_keys"
+KEY_DAY = "forecast_day"
 RUN_LOG = "_runs"
 COMMIT = "commit_key"
 
@@ -70,6 +74,13 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+def _key_day() -> Column:
+    """Day of the forecast hour, as days since 1970. A key determines it: rows
+    with a null key part share one key, and so one day, whatever their hour."""
+    day = F.floor(F.col("time_epoch") / 86400).cast("int")
+    return F.when(F.col("fact_id") == NULL_KEY, F.lit(0)).otherwise(day)
+
+
 def _commit_key(first_run: dt.date) -> str:
     """Names one attempt at a commit, so what a stopped attempt left is never read."""
     return f"{first_run:%Y%m%d}-{uuid.uuid4().hex[:12]}"
@@ -101,6 +112,7 @@ def _derive_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     fact = models.fact_rows(bronze)
     out["fact_weather"] = fact.schema
     out[STATE] = mean_state(fact, ["hour", "location_id"], AVERAGED_MEASURES).schema
+    out[KEYS] = r2b.select("fact_id", _key_day().alias(KEY_DAY)).schema
     commit = T.StructField(COMMIT, T.StringType(), True)
     return {k: T.StructType([T.StructField(f.name, f.dataType, True) for f in v.fields] + [commit])
             for k, v in out.items()}
@@ -250,6 +262,10 @@ class Warehouse:
             keys = one if keys is None else keys.unionByName(one)
         return keys
 
+    def keys_of(self, days: Sequence[int]) -> DataFrame:
+        """Keys in raw_to_bronze whose forecast hour lies on one of ``days`` (since 1970)."""
+        return self._stored(KEYS, self._commits()).where(F.col(KEY_DAY).isin(list(days))).select("fact_id")
+
     def row_counts(self) -> DataFrame:
         """One row per table and view with its number of rows."""
         frames = dict(self.tables())
@@ -317,20 +333,16 @@ class Warehouse:
         key = _commit_key(runs[0])
         staged = models.stage_raw(raw.where(F.col("landed_date").isin(runs)))
 
-        # raw_to_bronze: insert-only. Stored keys can only collide with keys of
-        # the same forecast hours, so the stored side is cut to the batch's
-        # time_epoch range before the anti-join (row-group pruning).
-        winners = models.first_loaded_versions(staged)
+        # raw_to_bronze: insert-only. Only stored keys of the same forecast days
+        # can be met again, so no others are read.
+        new_r2b = models.first_loaded_versions(staged)
         if commits:
-            lo, hi = staged.agg(F.min("time_epoch"), F.max("time_epoch")).first()
-            stored = self._stored("raw_to_bronze", commits).select("fact_id", "time_epoch")
-            if lo is not None:
-                stored = stored.where(F.col("time_epoch").between(lo, hi) | (F.col("fact_id") == -1))
-            new_r2b = winners.join(stored.select("fact_id"), "fact_id", "left_anti")
-        else:
-            new_r2b = winners
+            # one value per forecast day: bounded by the calendar
+            days = [r[0] for r in staged.select(_key_day()).distinct().collect()]
+            new_r2b = new_r2b.join(self.keys_of(days), "fact_id", "left_anti")
         self._write("raw_to_bronze", models.bronze_columns(new_r2b), key)
         r2b_delta = self._stored("raw_to_bronze", [key]).drop(COMMIT)
+        self._write_keys(key)
 
         # bronze: keyed upsert of cleaned rows; every key is new to bronze.
         self._write("bronze", models.bronze_rows(r2b_delta), key)
@@ -383,11 +395,16 @@ class Warehouse:
         self._log_cache = None
 
     def _write(self, name: str, df: DataFrame, key: str) -> None:
-        """Add ``df`` as commit ``key``'s partition of ``name``."""
+        """Add ``df`` as commit ``key``'s partition of ``name``; keys are also split by day."""
         schema = self.schemas[name]
         out = df.withColumn(COMMIT, F.lit(key)).select(
             *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out.write.mode("append").partitionBy(COMMIT).parquet(self.path(name))
+        out.write.mode("append").partitionBy(COMMIT, *[KEY_DAY] * (name == KEYS)).parquet(self.path(name))
+
+    def _write_keys(self, key: str) -> None:
+        """Store the keys that commit ``key`` added to raw_to_bronze, about one file a day."""
+        keys = self._stored("raw_to_bronze", [key]).select("fact_id", _key_day().alias(KEY_DAY))
+        self._write(KEYS, keys.repartitionByRange(KEY_DAY, "fact_id"), key)
 
     def full_refresh(self, raw: DataFrame) -> None:
         """Rebuild every table from all of ``raw`` in one run, discarding state.
@@ -405,6 +422,7 @@ class Warehouse:
         last, key = runs[-1], _commit_key(runs[-1])
         staged = models.stage_raw(raw)
         self._write("raw_to_bronze", models.bronze_columns(models.newest_versions(staged)), key)
+        self._write_keys(key)
         self._write("bronze", models.bronze_rows(self._stored("raw_to_bronze", [key]).drop(COMMIT)), key)
         bronze = self._stored("bronze", [key]).drop(COMMIT)
         for name in models.DIMENSIONS:
