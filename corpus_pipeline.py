@@ -21,8 +21,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Label each document with the language of its text; documents without one go.
 
     Learns from a bounded sample of the labels that the documents come with.
+    If none has a label, no language can be told, and every document stays.
     """
-    identified = language.identify(docs.select(*COLUMNS), language.sample_labelled(docs))
+    samples = language.sample_labelled(docs)
+    if not samples:
+        return docs.select(*COLUMNS)
+    identified = language.identify(docs.select(*COLUMNS), samples)
     known = identified.where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
