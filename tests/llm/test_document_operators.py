@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wxstar.llm import bpe, classes, components, fingerprints, language, mixing, near, repeats, secrets, sharding, topk
+from wxstar.llm.words import find_words, hash_words
 from wxstar.session import fresh_dir
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -219,7 +220,10 @@ def test_top_k_equals_a_full_search(spark):
     assert topk.top_k(table.limit(0), F.col("vec_id") % 20 == 0, 7, 64).count() == 0
 
 
-def test_model_gives_counts_probabilities_and_sums_to_one(docs, empty):
+@pytest.mark.parametrize("frequent,table", [(2048, 1 << 18), (70, 90)])
+def test_model_gives_counts_probabilities_and_sums_to_one(spark, docs, empty, monkeypatch, frequent, table):
+    monkeypatch.setattr(classes, "FREQUENT", frequent)
+    monkeypatch.setattr(classes, "TABLE", table)  # most words are beyond a small one
     model = classes.train(docs.where("doc_id % 2 = 0"))
     scored = {r.doc_id: r for r in classes.score(docs, model).collect()}
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -231,6 +235,26 @@ def test_model_gives_counts_probabilities_and_sums_to_one(docs, empty):
         assert (scored[i].n_tokens, scored[i].n_known) == (len(found), sum(w in counts for w in found))
         assert math.isclose(scored[i].base_score, sum(math.log10((counts[w] + 0.5) / scale) for w in found), rel_tol=1e-9)
     assert np.allclose((10**model.follows).sum(1), 1)
+    words = sorted(w for w in counts if w)
+    hashes = hash_words(find_words(pa.array([" ".join(words)])), lower=True).view(np.int64).tolist()
+    name = dict(zip(hashes, words, strict=True)) | {0: None}
+    stored = [(name[r["word"]], r["class"], r["count"]) for r in spark.read.parquet(model.folder).collect()]
+    assert {w: n for w, _, n in stored} == counts and len(stored) == len(counts)
+    of = {w: c for w, c, _ in stored}
+    tokens_in, words_in = Counter(), Counter(of.values())
+    for w, n in counts.items():
+        tokens_in[of[w]] += n
+    for i, found in tokens.items():
+        total, last, known = 0.0, of[None], True
+        for w in found:
+            now = of[w] if w in of else int(model.unseen[last if known else -1])
+            total += model.follows[last, now] + math.log10((counts[w] + 0.5) / (tokens_in[now] + 0.5 * (words_in[now] + 1)))
+            last, known = now, w in of
+        assert math.isclose(scored[i].score, total, rel_tol=1e-9)
+    named = docs.select("doc_id", "text", F.col("doc_id").alias("_row"), F.lit(1).alias("word"), F.lit("a").alias("kept_0"))
+    other = classes.score(named, model)
+    assert other.columns == ["doc_id", "_row", "word", "kept_0", "n_tokens", "n_known", "base_score", "score"]
+    assert {r.doc_id: r.score for r in other.where("_row = doc_id and word = 1 and kept_0 = 'a'").collect()} == {i: r.score for i, r in scored.items()}
     assert classes.score(empty, model).count() == 0
     assert classes.score(docs, classes.train(empty)).where("score <= 0").count() == docs.count()
 
@@ -297,3 +321,25 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100 + i, 100) for i in range(1, 9)] + [(7, 7)]
     found = {r.node: r.root for r in components.connect(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(2, 41)} | {100 + i: 100 for i in range(1, 9)}
+
+
+def test_rare_words_join_the_words_they_stand_like(spark):
+    # made-up sentences: a colour, then a thing; each rare word occurs three times in one of the two places
+    draw = random.Random(2)
+    colours, things = [f"c{i}" for i in range(30)], [f"t{i}" for i in range(30)]
+    pairs = [(draw.choice(colours), draw.choice(things)) for _ in range(6000)]
+    pairs += [(f"rare{i}", draw.choice(things)) for i in range(20) for _ in range(3)]
+    pairs += [(draw.choice(colours), f"odd{i}") for i in range(20) for _ in range(3)]
+    draw.shuffle(pairs)
+    rows = [(i, " ".join(w for pair in pairs[i::50] for w in pair)) for i in range(50)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    frequent = [*colours, *things]
+    hashes = hash_words(find_words(pa.array([" ".join([*frequent, *(f"{k}{i}" for i in range(20) for k in ("rare", "odd"))])])), lower=True).view(np.int64)
+    known = np.append(hashes[:60], 0)
+    owner = np.array([0] * 30 + [1] * 30 + [2])
+    order = np.argsort(known)
+    between = np.zeros((classes.CLASSES, classes.CLASSES))
+    between[0, 1], between[1, 0], between[2, 0], between[1, 2] = 6000, 5950, 50, 50
+    table = classes.Table(known[order], owner[order], np.ones(61, np.int64))
+    found = {r["word"]: (r["class"], r["count"]) for r in classes._place_others(texts, "text", table, between).collect()}
+    assert [found[h] for h in hashes[60:].tolist()] == [(0, 3), (1, 3)] * 20
