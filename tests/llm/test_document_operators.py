@@ -152,6 +152,9 @@ def test_secrets_are_scanned_once_per_rule_version(spark, empty):
     clean = secrets.find_secrets(versions, ledger).select("doc_id", secrets.redact(F.col("text"), F.col("spans")).alias("text"))
     assert texts(clean)[1] == "é [secret] token: token: abcdefgh" and texts(clean)[3] == "[secret] [secret]"
     assert secrets.find_secrets(empty, fresh_dir(spark, "ledger-test")).count() == 0
+    bare = fresh_dir(spark, "ledger-test")
+    os.makedirs(bare)
+    assert secrets.find_secrets(versions, bare).count() == versions.count()
 
 
 def test_no_key_body_is_left_after_redaction(spark):

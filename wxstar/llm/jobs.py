@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxstar.llm import bpe, classes, divergence, fingerprints, language, mixing, near, near_vectors, repeats, secrets, sharding, topk
-from wxstar.session import fresh_dir, table_path
+from wxstar.session import fresh_dir, stored_dir, table_path
 
 #: Rank file in the folder of tokenizers that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -79,9 +79,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, and where they are."""
+    """Secrets in every document: counts by kind, and where they are.
+
+    The table's ledger lasts, so a later call scans only texts that are new,
+    and old ones only for rules that are new or changed.
+    """
     docs = _read(spark, sf_dir).select("doc_id", "text")
-    found = secrets.find_secrets(docs, fresh_dir(spark, "secret-ledger"))
+    found = secrets.find_secrets(docs, stored_dir(spark, "secret-ledger", table_path(sf_dir, "documents")))
     base = ("assign", "access", "hex")
 
     def joined(spans):

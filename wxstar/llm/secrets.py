@@ -47,6 +47,7 @@ RULES = [
     Rule("private_key", 2, _PRIVATE_KEY),
 ]
 _SPANS = "array<struct<start:int,rule:int,end:int,kind:string,version:int>>"
+_LEDGER = f"blob string, scanned array<string>, spans {_SPANS}"
 
 
 def _spans(text: Column, found: Column, rule: Rule, place: int) -> Column:
@@ -71,7 +72,7 @@ def _spans(text: Column, found: Column, rule: Rule, place: int) -> Column:
 def update_ledger(docs: DataFrame, ledger: str, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
     """Scan what the ledger lacks, add it to the ledger, and return the ledger.
 
-    ``ledger`` is a folder that all executors share; it need not exist. A row
+    ``ledger`` is a folder that all executors share; it may be empty or absent. A row
     holds a content address ``blob``, the rule versions that ``scanned`` it,
     and the ``spans`` they found, in code points. A null text is an empty one.
     """
@@ -81,7 +82,7 @@ def update_ledger(docs: DataFrame, ledger: str, rules: list[Rule] = RULES, text:
     blobs = blobs.groupBy("blob").agg(F.first("body").alias("body"))
     known = path_exists(spark, ledger)
     if known:
-        seen = spark.read.parquet(ledger).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("scanned"))).alias("seen"))
+        seen = spark.read.schema(_LEDGER).parquet(ledger).groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("scanned"))).alias("seen"))
         blobs = blobs.join(seen, "blob", "left")
     else:
         blobs = blobs.withColumn("seen", F.lit(None).cast("array<string>"))
@@ -94,7 +95,7 @@ def update_ledger(docs: DataFrame, ledger: str, rules: list[Rule] = RULES, text:
         found[f"found_{i}"] = F.when(unseen, F.regexp_extract_all("body", F.lit(rule.pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
     spans = F.concat(*(_spans(F.col("body"), F.col(f"found_{i}"), rule, i) for i, rule in enumerate(rules)))
     blobs.withColumns(found).select("blob", "scanned", spans.alias("spans")).write.mode("append").parquet(ledger)
-    return spark.read.parquet(ledger)
+    return spark.read.schema(_LEDGER).parquet(ledger)
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
