@@ -119,6 +119,9 @@ def test_mix_reaches_capped_targets(docs, empty):
     assert math.isclose(sum(t for _, t, _ in by_source.values()), 1.5 * total)
     for taken, target, size in by_source.values():
         assert target <= 2 * size + 1e-6 and abs(taken - target) <= 60
+    named = sized.withColumns({name: F.lit(7) for name in ("planned", "whole", "extra", "plan", "group")})
+    again = mixing.with_copies(named, mixing.plan_mix(named, weights, 1.5, 2))
+    assert {r.doc_id: r.copies for r in again.where("planned + whole + extra + plan + group = 35").collect()} == {r.doc_id: r.copies for r in mixed}
     nothing = mixing.with_sizes(empty)
     assert mixing.with_copies(nothing, mixing.plan_mix(nothing, weights, 1.5, 2)).count() == 0
 

@@ -106,10 +106,12 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0, key: str = "doc
     row per source, which Spark broadcasts if it is small.
     """
     docs = docs.drop("source_size", "target", "copies")
-    plan = plan.withColumnRenamed("source", "planned")
-    extra = F.array_contains("extra", _group(seed, key)).cast("int")
+    name = "plan" + "_" * max(map(len, docs.columns))  # longer than any other column's name
+    extra = F.array_contains(f"{name}.extra", _group(seed, key)).cast("int")
     return (
-        docs.join(plan, F.col("source").eqNullSafe(F.col("planned")), "left")
-        .withColumn("copies", F.coalesce(F.col("whole") + extra, F.lit(0)))
-        .drop("planned", "whole", "extra")
+        docs.join(plan.select(F.struct("*").alias(name)), F.col("source").eqNullSafe(F.col(f"{name}.source")), "left")
+        .withColumn("source_size", F.col(f"{name}.source_size"))
+        .withColumn("target", F.col(f"{name}.target"))
+        .withColumn("copies", F.coalesce(F.col(f"{name}.whole") + extra, F.lit(0)))
+        .drop(name)
     )
