@@ -211,6 +211,17 @@ def test_fingerprints_hold_where_one_word_has_most_of_the_weight(spark):
     assert len(near) == 40 and abs(np.mean(near) - 1000 / 1200) < 0.04
 
 
+def test_fingerprints_pass_over_no_word_that_would_be_picked(spark, monkeypatch):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices("abcdefghij", k=n) + [str(draw.random()) for _ in range(n)]) for n in (1, 2, 5, 40, 400) * 4]
+    rows = [(i, text, other) for i, (text, other) in enumerate(zip(texts, texts[1:] + [None], strict=True))] + [(99, None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, a string, b string")
+    few = sorted(fingerprints.fingerprint(docs, {"a": "x", "b": "y"}).collect())
+    monkeypatch.setattr(fingerprints, "MOST", float("inf"))
+    assert few == sorted(fingerprints.fingerprint(docs, {"a": "x", "b": "y"}).collect())
+    assert few[-1] == (99, [], []) and all(len(r.x) == fingerprints.DRAWS for r in few[:-1])
+
+
 def test_top_k_equals_a_full_search(spark):
     draw = np.random.default_rng(5)
     rows = [(int(i), draw.normal(size=8).round(1).tolist()) for i in range(500)]

@@ -16,27 +16,29 @@ from wxstar.session import checkpoint_dir
 
 #: Samples of a fingerprint.
 DRAWS = 64
-#: Samples drawn in one pass over a row. More make the generated code too long for Java to compile.
+#: Samples that share a hash of the word.
 TOGETHER = 16
+#: The least of a text's ranks, as a power of e, is more than this over the text's number of words once in e^40 samples.
+MOST = 40.0
 _LOW, _SAMPLE = 0xFFFFFFFF, 0x7FFFFFFF
 
 
-def _sample(word: Column, weight: Column, draw: int) -> Column:
-    """Rank of a word in its text (high bits; the least is picked) and what picking it means (low bits).
+def _uniforms(word: Column, seed: Column) -> tuple[Column, Column]:
+    """Two numbers between 0 and 1 that depend on the word and the seed alone."""
+    bits = F.xxhash64(word, seed)
+    high = F.shiftrightunsigned(bits, 32)
+    return (high + 0.5) / 2.0**32, (bits.bitwiseAND(F.lit(_LOW)) + 0.5) / 2.0**32
 
-    It is null for a null weight. No condition is needed for that, which would
-    keep Spark from working out the terms that the formula repeats only once.
-    """
 
-    def uniforms(seed: int) -> tuple[Column, Column]:
-        bits = F.xxhash64(word, F.lit(3 * draw + seed))
-        high = F.shiftrightunsigned(bits, 32)
-        return (high + 0.5) / 2.0**32, (bits.bitwiseAND(F.lit(_LOW)) + 0.5) / 2.0**32
+def _sample(word: Column, weight: Column, draw: Column, one: Column, two: Column) -> Column:
+    """Rank of a word in its text (high bits; the least is picked) and what picking it means (low bits).
 
-    (a, b), (c, d), (shift, _) = map(uniforms, (1, 2, 3))
-    scale = -F.log(a * b)  # gamma with shape 2
+    ``one`` and ``two`` are products of two uniform numbers each.
+    """
+    shift, _ = _uniforms(word, 3 * draw + 3)
+    scale = -F.log(one)  # gamma with shape 2
     level = F.floor(F.log(weight) / scale + shift)
-    rank = F.log(-F.log(c * d)) - scale * (level - shift) - scale
+    rank = F.log(-F.log(two)) - scale * (level - shift) - scale
     place = ((rank + 128) * 2.0**23).cast("long")  # ranks lie between -120 and 5
     return F.shiftleft(place, 32).bitwiseOR(F.xxhash64(word, level).bitwiseAND(F.lit(_LOW)))
 
@@ -49,25 +51,36 @@ def fingerprint(docs: DataFrame, texts: dict[str, str], key: str = "doc_id") ->
     without words has an empty array. Rows of equal key count as one
     text. If the rows are partitioned by key already, nothing is shuffled.
     """
-    kinds = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("body")) for i, c in enumerate(texts)))
+    found = (F.array_remove(F.split(c, r"[\x20\x09-\x0D]+"), "") for c in texts)
+    kinds = F.array(*(F.struct(F.lit(i).alias("kind"), words.alias("words")) for i, words in enumerate(found)))
     words = (
         docs.select(key, F.explode(kinds).alias("one"))
-        .select(key, F.col("one.kind").alias("kind"), F.explode_outer(F.split(F.col("one.body"), r"[\x20\x09-\x0D]+")).alias("word"))
-        .select(key, "kind", F.when(F.col("word") != "", F.xxhash64("word")).alias("word"))
+        .select(key, F.col("one.kind").alias("kind"), F.size("one.words").alias("size"), F.explode_outer("one.words").alias("word"))
+        .select(key, "kind", "size", F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("word"))
     )
-    counts = words.groupBy(key, "kind", "word").agg(F.count("*").alias("weight"))
-    word, first = F.col("word"), F.col("first")
-    passes = counts.select(key, "kind", word, F.when(word.isNotNull(), F.col("weight")).alias("weight"), F.explode(F.array(*map(F.lit, range(0, DRAWS, TOGETHER)))).alias("first"))
-    picks = passes.select(key, "kind", "first", F.xxhash64(word, first).alias("word"), "weight").groupBy(key, "kind", "first").agg(
-        *(F.min(_sample(word, F.col("weight"), i)).alias(f"pick{i}") for i in range(TOGETHER))
-    )
-    samples = F.struct("first", F.array(*(F.col(f"pick{i}").bitwiseAND(F.lit(_SAMPLE)).cast("int") for i in range(TOGETHER))).alias("some"))
-    filled = F.col("pick0").isNotNull()
-
-    def of(kind: int) -> Column:
-        return F.sort_array(F.collect_list(F.when(filled & (F.col("kind") == kind), samples)))
-
-    return picks.groupBy(key).agg(*(F.flatten(F.transform(of(i), lambda x: x["some"])).alias(name) for i, name in enumerate(texts.values())))
+    # A word is counted once for all texts of a row, and drawn once for those that hold it equally often.
+    ours = [F.when(F.col("kind") == i, F.col("word")) for i in range(len(texts))]
+    counts = words.groupBy(key, "word").agg(F.array(*map(F.count, ours)).alias("weights"), F.min("size").alias("size"))
+    # Without words there is one row, whose weight is null.
+    drawn = counts.select(key, "word", "weights", "size", F.explode_outer(F.array_remove(F.array_distinct("weights"), 0)).alias("weight"))
+    holders = [(F.col("weights")[i] == F.col("weight")).alias(f"in{i}") for i in range(len(texts))]
+    held = [f"in{i}" for i in range(len(texts))]
+    most = (MOST * F.col("weight") / F.col("size")).alias("most")
+    passes = drawn.select(key, "word", "weight", most, *holders, F.explode(F.array(*map(F.lit, range(0, DRAWS, TOGETHER)))).alias("first"))
+    draws = passes.select(key, "first", F.xxhash64("word", "first").alias("word"), "weight", "most", *held, F.explode(F.array(*map(F.lit, range(TOGETHER)))).alias("draw"))
+    (a, b), (c, d) = (_uniforms(F.col("word"), 3 * F.col("draw") + seed) for seed in (1, 2))
+    # e^rank is at least -log(two) * one / weight. Most words rank too high to be picked, which this tells without a logarithm.
+    one, two = F.col("one"), F.col("two")
+    near = draws.select("*", (a * b).alias("one"), (c * d).alias("two")).where(F.col("weight").isNull() | (2 * one * (1 - two) <= F.col("most") * (1 + two)))
+    sampled = near.select(key, (F.col("first") + F.col("draw")).alias("place"), *held, _sample(*map(F.col, ("word", "weight", "draw", "one", "two"))).alias("sample"))
+    picks = sampled.groupBy(key, "place").agg(*(F.min(F.when(F.col(x), F.col("sample"))).alias(f"pick{x}") for x in held))
+
+    def of(held: str) -> Column:
+        pick = F.col(f"pick{held}")
+        samples = F.sort_array(F.collect_list(F.when(pick.isNotNull(), F.struct("place", pick.bitwiseAND(F.lit(_SAMPLE)).cast("int").alias("pick")))))
+        return samples["pick"]
+
+    return picks.groupBy(key).agg(*(of(x).alias(name) for x, name in zip(held, texts.values(), strict=True)))
 
 
 def likeness(left: Column, right: Column) -> Column:
