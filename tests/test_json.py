@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from wxstar import jobs
 from wxstar.functions import json as J
 from wxstar.plans import ingest, responses
@@ -61,3 +63,18 @@ def test_a_local_time_that_cannot_be_read_is_null(spark, tmp_path):
     found = jobs.responses_to_warehouse(spark, str(tmp_path)).collect()
     assert sorted((r.hour, r.location, r.facts, r.temp_c) for r in found if r.hour is not None) == [(2, "oslo", 1, 2.0)]
     assert [(r.facts, r.temp_c) for r in found if r.hour is None] == [(1, 1.0)]
+
+
+def test_a_zone_by_date_has_the_same_rows_in_a_file_for_each_date(spark, tmp_path):
+    hours = '{"hour": [{"time_epoch": 1, "temp_c": 2.5}, {"time_epoch": 2}]}'
+    replies = spark.createDataFrame([reply(i, hours) for i in range(40)], REPLY).withColumn(
+        "location", F.concat(F.lit("place "), F.col("response_id")))
+    configs = spark.createDataFrame([(1, '["hour"]', "data/raw/")], "config_id bigint, record_path string, save_dir string")
+    found = {}
+    for name, folders in (("place", ingest.PLACE_FOLDERS), ("date", ingest.DATE_FOLDERS)):
+        landed = ingest.land(spark, replies, configs, f"{tmp_path}/{name}", "one", folders)
+        columns = sorted(set(landed.columns) - {"sys_col_row_guid", "attempt"})
+        found[name] = sorted(map(str, landed.select(columns).collect()))
+    assert found["place"] == found["date"] and len(found["date"]) == 80
+    files = {name: len(list((tmp_path / name / "data").rglob("*.parquet"))) for name in found}
+    assert files == {"place": 40, "date": 1}
