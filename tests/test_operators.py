@@ -39,6 +39,12 @@ def test_latest_per_key_and_ranking(spark):
     assert ranked == {"c": 1, "b": 2, "a": 3, "d": 1}
 
 
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    df = spark.range(100).selectExpr("id % 10 as k", "id as ts")
+    plan = latest_per_key(df, ["k"], [F.desc("ts")])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]  # later lines are earlier steps
+
+
 def test_text_cleaning_keeps_system_columns(spark):
     # made-up values: a no-break space, a tab and inner spaces
     df = spark.createDataFrame([(" Light  Rain ", "\tNE", " Keep ", "Å")], "a string, b string, sys_col_x string, c string")

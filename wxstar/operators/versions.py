@@ -22,9 +22,10 @@ def rank_versions(df: DataFrame, key: Sequence[str], order: Sequence[Column], na
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the whole first row of each key in ``order``.
 
-    ``row_number() = 1`` lets Catalyst plan a partial window group limit
-    before the shuffle, so each task forwards one row per key it holds.
+    Rows are dealt by key before anything sorts them. A task then sorts one
+    shuffle partition, whose size Spark bounds, and not a whole split of
+    compressed input, which can be many times larger in memory and spill.
     Unlike ``dropDuplicates`` the kept row is determined by ``order``.
     """
-    ranked = rank_versions(df, key, order, "__version")
+    ranked = rank_versions(df.repartition(*key), key, order, "__version")
     return ranked.where(F.col("__version") == 1).drop("__version")
