@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from wxstar.functions import columns as C
 from wxstar.operators import loads
 from wxstar.operators.star import dimension_rows, standardise_text_columns
@@ -45,6 +48,16 @@ def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]  # later lines are earlier steps
 
 
+def test_every_space_separator_is_trimmed_at_the_ends_only(spark):
+    spaces = [chr(i) for i in range(sys.maxunicode + 1) if unicodedata.category(chr(i)) == "Zs"]
+    others = ["\t", "\n", "\u180e", "\u200b", "\ufeff"]
+    texts = [(c, f"{c}{c}A{c}b{c}") for c in spaces + others] + [("", " \u3000"), ("", None)]
+    got = [r.t for r in spark.createDataFrame(texts, "c string, s string").select(C.clean_text("s").alias("t")).collect()]
+    assert got == [f"a{c}b" for c in spaces] + [f"{c}{c}a{c}b{c}" for c in others] + ["", None]
+    plan = spark.createDataFrame(texts, "c string, s string").select(C.clean_text("s"))._jdf.queryExecution().toString()
+    assert "regexp" not in plan  # tried at every character, a pattern took most of the time of loading bronze
+
+
 def test_text_cleaning_keeps_system_columns(spark):
     # made-up values: a no-break space, a tab and inner spaces
     df = spark.createDataFrame([(" Light  Rain ", "\tNE", " Keep ", "Å")], "a string, b string, sys_col_x string, c string")
