@@ -45,7 +45,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxstar.functions.columns import NULL_KEY, hash_key
+from wxstar.functions.columns import hash_key
 from wxstar.operators.aggregate import fold_mean_state, mean_state, means_from_state
 from wxstar.plans import models
 from wxstar.plans.models import RUN
@@ -76,9 +76,10 @@ RUN_LOG_SCHEMA = T.StructType([
 
 def _key_day() -> Column:
     """Day of the forecast hour, as days since 1970. A key determines it: rows
-    with a null key part share one key, and so one day, whatever their hour."""
+    with a null key part share one key, and so one day, whatever their hour.
+    Told from the key's parts, so that days are found without hashing keys."""
     day = F.floor(F.col("time_epoch") / 86400).cast("int")
-    return F.when(F.col("fact_id") == NULL_KEY, F.lit(0)).otherwise(day)
+    return F.when(F.col("time_epoch").isNull() | F.col("location").isNull(), F.lit(0)).otherwise(day)
 
 
 def _commit_key(first_run: dt.date) -> str:
