@@ -351,3 +351,20 @@ def test_replies_to_warehouse_match_brute_force(spark, scale):
     assert len(rows) == len(want)
     assert {(r.hour, r.location): (r.facts, r.temp_c, r.humidity) for r in rows} == want
     assert sorted(jobs.responses_to_warehouse(spark, tables).collect(), key=str) == sorted(rows, key=str)
+
+
+def test_replies_of_one_row_group_are_parsed_by_several_tasks(spark, scratch):
+    from wxstar.plans import ingest
+
+    replies = [(i, 1, "Here", "forecast", 200, '{"hour": [{"time_epoch": 3600}]}', "b") for i in range(64)]  # made up for the test
+    columns = "response_id bigint, config_id bigint, location string, request_type string, http_status bigint, body string, batch_guid string"
+    spark.createDataFrame(replies, columns).withColumn("requested_at", F.timestamp_seconds(F.lit(0))).coalesce(1).write.parquet(scratch + "/replies")
+    configs = spark.createDataFrame([(1, '["hour"]', "data")], "config_id bigint, record_path string, save_dir string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        judged = ingest.landing_outcomes(spark.read.parquet(scratch + "/replies"), configs)
+        tasks = judged.select("reason", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) == 64 and {r.reason for r in tasks} == {None}
+    assert len({r.task for r in tasks}) > 4
